@@ -1,0 +1,63 @@
+"""The lake's folders and the three layer streams run end to end."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pinglake.schemas import BRONZE, SILVER
+from pinglake.sources.layers import stream_layer
+from pinglake.streaming.layers import start_bronze_ingest, start_gold_windows, start_silver_clean
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP
+
+
+@dataclass(frozen=True)
+class LakePaths:
+    """Folders of one lake: a layer folder and a checkpoint per stream."""
+
+    root: str
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze/gps_data"
+
+    @property
+    def silver(self) -> str:
+        return f"{self.root}/silver/gps_data"
+
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold/vehicle_analytics"
+
+    @property
+    def users(self) -> str:
+        return f"{self.root}/bronze/users"
+
+    def checkpoint(self, stream: str) -> str:
+        return f"{self.root}/checkpoints/{stream}"
+
+
+def run_telemetry_streams(
+    spark: SparkSession,
+    messages: DataFrame,
+    paths: LakePaths,
+    trigger: dict | None = UNTIL_CAUGHT_UP,
+) -> None:
+    """Run bronze, then silver, then gold, each to the end of its input.
+
+    Running each layer to the end before the next starts keeps the gold
+    watermark independent of how the upstream micro-batches happened to be cut.
+    With a processing-time trigger the three streams would instead be started
+    together and left running; see ``start_*`` in ``pinglake.streaming.layers``.
+    """
+    bronze_q = start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"), trigger)
+    bronze_q.awaitTermination()
+    silver_q = start_silver_clean(
+        stream_layer(spark, paths.bronze, BRONZE), paths.silver, paths.checkpoint("silver"), trigger
+    )
+    silver_q.awaitTermination()
+    gold_q = start_gold_windows(
+        stream_layer(spark, paths.silver, SILVER), paths.gold, paths.checkpoint("gold"), trigger
+    )
+    gold_q.awaitTermination()
