@@ -8,8 +8,9 @@ from pinglake.schemas import PING, PING_FIELDS
 # Parser options: field names match case-sensitively, unknown fields are
 # ignored, a wrongly typed field becomes null while the others are kept, and
 # text that is not one JSON object gives a struct of nulls.  NaN and Infinity
-# are accepted as bare tokens, as trackers send them.
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# are accepted as bare tokens, as trackers send them; single-quoted text is
+# not JSON and is not accepted.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def decode_ping_value(value: Column | str) -> Column:
