@@ -89,12 +89,10 @@ def read_snapshots(spark: SparkSession, path: str, snapshots: str = "latest") ->
     day, a user appearing once per day it was extracted.  Reading the folder
     skips files of writes that never committed.
     """
+    if snapshots not in ("latest", "all"):
+        raise ValueError(f"snapshots must be 'latest' or 'all', not {snapshots!r}")
     all_days = spark.read.schema(USER_SNAPSHOT).parquet(path)
-    if snapshots == "all":
-        return all_days
-    if snapshots == "latest":
-        return newest_snapshot(all_days)
-    raise ValueError(f"snapshots must be 'latest' or 'all', not {snapshots!r}")
+    return all_days if snapshots == "all" else newest_snapshot(all_days)
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
