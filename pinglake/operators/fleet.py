@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 DEFAULT_FEED_ROWS = 10
 DEFAULT_PREVIEW_ROWS = 5
-DEFAULT_APPROX_RSD = 0.01
+DEFAULT_APPROX_RSD = 0.02
 
 
 def fleet_kpis(silver: DataFrame) -> DataFrame:
@@ -89,9 +89,19 @@ SCHEMA_TABLE = T.StructType(
 
 
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A schema as rows: position from 1, name, Spark SQL type name, nullability."""
+    """A schema as rows: position from 1, name, Spark SQL type name, nullability.
+
+    Built from literals on the JVM side (no Python workers for a handful of rows).
+    """
     rows = [
-        (i, f.name, f.dataType.simpleString().lower(), bool(f.nullable))
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString().lower()).alias("data_type"),
+            F.lit(bool(f.nullable)).alias("nullable"),
+        )
         for i, f in enumerate(schema.fields, start=1)
     ]
-    return spark.createDataFrame(rows, SCHEMA_TABLE)
+    return spark.range(1).select(F.inline(F.array(*rows))).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMA_TABLE.fields]
+    )

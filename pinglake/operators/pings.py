@@ -26,9 +26,11 @@ def parse_pings(messages: DataFrame, ingestion_time: Column | None = None) -> Da
     micro-batch, so all rows of one micro-batch share it.
     """
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    ping = decode_ping_value(F.col("value"))
-    return messages.select(
-        *[ping[name].alias(name) for name in PING_FIELDS],
+    # The struct is projected once and its fields after it, so the JSON parser
+    # runs once per message, not once per field.
+    decoded = messages.select(decode_ping_value(F.col("value")).alias("_ping"))
+    return decoded.select(
+        *[F.col("_ping")[name].alias(name) for name in PING_FIELDS],
         stamp.cast("timestamp").alias("ingestion_time"),
     )
 

@@ -20,7 +20,6 @@ def _windowed(silver: DataFrame, window: str) -> DataFrame:
         .agg(
             F.avg("speed").alias("avg_speed"),
             F.count(F.lit(1)).alias("total_pings"),
-            F.max("event_time").alias("last_event_time"),
         )
         .select(
             F.col("window.start").alias("start"),
@@ -28,7 +27,6 @@ def _windowed(silver: DataFrame, window: str) -> DataFrame:
             "vehicle_id",
             "avg_speed",
             "total_pings",
-            "last_event_time",
         )
     )
 
@@ -51,12 +49,11 @@ def closed_speed_windows(
     The watermark is the newest event time of the whole fleet less the delay;
     a window is closed when its end is at most the watermark.  This is what the
     gold stream has appended once it has read the same silver rows, so it
-    rebuilds the stored gold layer in batch.  The watermark is taken from the
-    aggregated windows as a scalar subquery, so silver is aggregated once and
-    the cut-off reaches the executors as a literal.
+    rebuilds the stored gold layer in batch.  The watermark is a scalar
+    subquery (one global maximum, partially aggregated per task), so it reaches
+    the executors as a literal; the filter on ``end`` is on a grouping
+    expression, so Spark applies it before the windows are aggregated and
+    open windows are never shuffled.
     """
-    windows = _windowed(silver, window)
-    cutoff = windows.select(
-        (F.max("last_event_time") - F.expr(f"INTERVAL {watermark}")).alias("cutoff")
-    ).scalar()
-    return windows.where(F.col("end") <= cutoff).select(*GOLD_FIELDS)
+    cutoff = silver.select((F.max("event_time") - F.expr(f"INTERVAL {watermark}")).alias("cutoff")).scalar()
+    return _windowed(silver, window).where(F.col("end") <= cutoff).select(*GOLD_FIELDS)

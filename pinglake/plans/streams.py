@@ -36,6 +36,10 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_layer(spark, tables_dir, path_glob="bronze_pings.parquet")
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(query) -> None:
     query.awaitTermination()
 
@@ -53,7 +57,12 @@ def land_silver(spark: SparkSession, tables_dir: str, paths: LakePaths, dedup_wi
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every GPS message as one parsed bronze row; returns the bronze folder."""
     paths = LakePaths(new_run_dir(spark, "bronze-ingest"))
-    _run(start_bronze_ingest(_messages(spark, tables_dir), paths.bronze, paths.checkpoint("bronze"), UNTIL_CAUGHT_UP))
+    _run(
+        start_bronze_ingest(
+            _messages(spark, tables_dir), paths.bronze, paths.checkpoint("bronze"), UNTIL_CAUGHT_UP,
+            parse_tasks=_cores(spark),
+        )
+    )
     return spark.read.parquet(paths.bronze)
 
 
@@ -98,7 +107,7 @@ def gold_console_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telemetry_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages to bronze to silver to gold, each stream to its end; returns the gold folder."""
     paths = LakePaths(new_run_dir(spark, "telemetry"))
-    run_telemetry_streams(spark, _messages(spark, tables_dir), paths)
+    run_telemetry_streams(spark, _messages(spark, tables_dir), paths, parse_tasks=_cores(spark))
     return spark.read.parquet(paths.gold)
 
 

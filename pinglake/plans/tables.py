@@ -8,6 +8,16 @@ from pinglake.operators.pings import clean_pings
 from pinglake.schemas import BRONZE, MESSAGE, USER_SNAPSHOT, USERS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan is narrower.
+
+    On large inputs the scan already has far more tasks than cores and this
+    adds nothing; it only rebalances small or single-row-group inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Tables:
     """Readers for ``<root>/<name>.parquet``, always with the declared schema."""
 
@@ -23,7 +33,10 @@ class Tables:
         return reader.parquet(self.path(name))
 
     def gps_messages(self) -> DataFrame:
-        return self.read("gps_messages", MESSAGE)
+        """The topic dump, spread over the cluster's cores when its files give
+        fewer scan tasks than that (parsing JSON is the costly step, and one
+        large row group would otherwise be parsed by a single task)."""
+        return spread(self.read("gps_messages", MESSAGE))
 
     def bronze_pings(self) -> DataFrame:
         return self.read("bronze_pings", BRONZE)

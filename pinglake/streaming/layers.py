@@ -40,6 +40,7 @@ def start_bronze_ingest(
     checkpoint: str,
     trigger: dict | None = FIVE_SECONDS,
     name: str | None = "bronze_ingest",
+    parse_tasks: int | None = None,
 ) -> StreamingQuery:
     """Land every message of the topic as one parsed bronze row.
 
@@ -47,7 +48,12 @@ def start_bronze_ingest(
     Offsets are kept in ``checkpoint``; Parquet files are appended to ``path``
     and committed per micro-batch, so a restart neither loses nor repeats a
     message, and files of an uncommitted micro-batch are never read.
+    ``parse_tasks`` spreads each micro-batch over that many tasks before
+    parsing, for sources with fewer partitions than cores (with Kafka, the
+    source option ``minPartitions`` does the same without a shuffle).
     """
+    if parse_tasks:
+        messages = messages.repartition(parse_tasks)
     return _start_parquet(parse_pings(messages), path, checkpoint, trigger, name)
 
 

@@ -43,6 +43,7 @@ def run_telemetry_streams(
     messages: DataFrame,
     paths: LakePaths,
     trigger: dict | None = UNTIL_CAUGHT_UP,
+    parse_tasks: int | None = None,
 ) -> None:
     """Run bronze, then silver, then gold, each to the end of its input.
 
@@ -51,7 +52,7 @@ def run_telemetry_streams(
     With a processing-time trigger the three streams would instead be started
     together and left running; see ``start_*`` in ``pinglake.streaming.layers``.
     """
-    bronze_q = start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"), trigger)
+    bronze_q = start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"), trigger, parse_tasks=parse_tasks)
     bronze_q.awaitTermination()
     silver_q = start_silver_clean(
         stream_layer(spark, paths.bronze, BRONZE), paths.silver, paths.checkpoint("silver"), trigger
