@@ -57,10 +57,15 @@ def stamp_snapshot(users: DataFrame, snapshot_date: dt.date) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write rows that carry a ``snapshot_date``: each day present replaces that day only."""
+    """Write rows that carry a ``snapshot_date``: each day present replaces that day only.
+
+    Rows stay in their tasks (a day's copy of a large registry is written by as
+    many tasks as it was read by); sorting each task by day keeps it to one
+    open file at a time.
+    """
     (
         snapshots.select(*[f.name for f in USER_SNAPSHOT.fields])
-        .repartition("snapshot_date")
+        .sortWithinPartitions("snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
