@@ -3,6 +3,7 @@
 from pinglake.operators.fleet import (
     active_vehicles_approx,
     fleet_kpis,
+    inspect_layer,
     layer_counts,
     preview,
     recent_pings,
@@ -22,6 +23,7 @@ __all__ = [
     "closed_speed_windows",
     "encode_pings",
     "fleet_kpis",
+    "inspect_layer",
     "late_pings",
     "latest_per_vehicle",
     "latest_pings",

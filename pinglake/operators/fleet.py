@@ -78,6 +78,18 @@ def show_layer(df: DataFrame, n: int = DEFAULT_PREVIEW_ROWS) -> None:
     df.show(n, truncate=False)
 
 
+def inspect_layer(df: DataFrame, n: int = DEFAULT_PREVIEW_ROWS) -> tuple[int, list, T.StructType]:
+    """Row count, ``n`` sample rows and schema of a layer, printed and returned.
+
+    Only ``n`` rows reach the driver; the count is one aggregate.
+    """
+    total = df.count()
+    sample = df.limit(n).collect()
+    print(f"rows: {total}")
+    show_layer(df, n)
+    return total, sample, df.schema
+
+
 SCHEMA_TABLE = T.StructType(
     [
         T.StructField("position", T.IntegerType(), False),

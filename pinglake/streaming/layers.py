@@ -113,23 +113,27 @@ def start_gold_console(
     """Live debug view of gold: print the changed window rows at every trigger.
 
     Update mode, so open windows are shown as they change.  Rows are printed
-    untruncated.  With ``capture_path`` every changed row is also kept, by
-    micro-batch, so the last printed version of each window can be read back
-    (``pinglake.streaming.sinks.last_versions``).
+    untruncated by Spark's console sink.  With ``capture_path`` each
+    micro-batch is instead printed from ``foreachBatch`` and its changed rows
+    are also kept by batch id, so the last printed version of each window can
+    be read back (``pinglake.streaming.sinks.last_versions``).
     """
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print(f"-------------------------------------------\nBatch: {batch_id}\n"
-                  "-------------------------------------------")
-            batch.show(num_rows, truncate=False)
-            if capture_path:
+    windows = gold_stream(silver, window, watermark).writeStream.outputMode("update")
+    if capture_path is None:
+        writer = windows.format("console").option("truncate", "false").option("numRows", str(num_rows))
+    else:
+
+        def emit(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                print(f"-------------------------------------------\nBatch: {batch_id}\n"
+                      "-------------------------------------------")
+                batch.show(num_rows, truncate=False)
                 capture_batch(batch, batch_id, capture_path)
-        finally:
-            batch.unpersist()
+            finally:
+                batch.unpersist()
 
-    writer = gold_stream(silver, window, watermark).writeStream.outputMode("update").foreachBatch(emit)
+        writer = windows.foreachBatch(emit)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if name:

@@ -136,3 +136,10 @@ def test_top_k_plans(spark, sf001):
 def test_event_time_column_is_utc_instant(spark, sf001):
     row = batch.event_times(spark, sf001).where(F.col("event_time").isNotNull()).first()
     assert row.event_time == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(row.timestamp))
+
+
+def test_inspect_layer(spark, sf001, capsys):
+    bronze = Tables(spark, sf001).bronze_pings()
+    total, sample, schema = ops.inspect_layer(bronze)
+    assert total == bronze.count() and len(sample) == 5 and schema == bronze.schema
+    assert f"rows: {total}" in capsys.readouterr().out

@@ -213,3 +213,14 @@ def test_positions_stream_keeps_the_newest(spark, scratch, sf001):
     expected = batch.latest_positions(spark, sf001).collect()
     assert {(r.vehicle_id, r.event_time) for r in positions} == {(r.vehicle_id, r.event_time) for r in expected}
     assert len(positions) == len(expected)
+
+
+def test_console_view_uses_the_console_sink(spark, scratch):
+    silver_dir = f"{scratch}/silver"
+    _write_batches(_local(silver_dir), TRACE[:2])
+    stream = stream_layer(spark, silver_dir, SILVER, max_files_per_trigger=1)
+    query = start_gold_console(stream, f"{scratch}/ckpt", UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    progress = query.recentProgress
+    assert "Console" in progress[-1]["sink"]["description"]
+    assert [p["numInputRows"] for p in progress if p["numInputRows"]] == [2, 1]
