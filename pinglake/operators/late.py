@@ -27,15 +27,13 @@ def first_arrivals(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> Dat
         .transform(lambda df: plausible_pings(df, max_speed))
         .withColumn("_dedup_ts", _dedup_timestamp(F.col("timestamp")))
     )
-    first = F.min(F.struct("ingestion_time", "event_time", "speed", "latitude", "longitude"))
-    return keyed.groupBy("vehicle_id", "_dedup_ts").agg(first.alias("r")).select(
-        "vehicle_id",
-        F.col("r.speed").alias("speed"),
-        F.col("r.latitude").alias("latitude"),
-        F.col("r.longitude").alias("longitude"),
-        F.col("r.event_time").alias("event_time"),
-        F.col("r.ingestion_time").alias("arrived"),
-    )
+    # Every min_by shares the landing time as its key, so all columns come
+    # from one of the first-landed rows.
+    landed = F.unix_micros("ingestion_time")
+    return keyed.groupBy("vehicle_id", "_dedup_ts").agg(
+        *[F.min_by(c, landed).alias(c) for c in ("speed", "latitude", "longitude", "event_time")],
+        F.min("ingestion_time").alias("arrived"),
+    ).select("vehicle_id", "speed", "latitude", "longitude", "event_time", "arrived")
 
 
 def batch_watermarks(arrivals: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:

@@ -57,8 +57,10 @@ def capture_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 def last_versions(captured: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """From a capture of changed rows, the newest version of each key.
 
-    One aggregate with a partial step before the shuffle, so a key changed in
-    many batches ships one row per input partition.
+    One hash aggregate with a partial step before the shuffle, so a key changed
+    in many batches ships one row per input partition.  A key has one row per
+    batch, so every column comes from the row of its greatest ``batch_id``.
     """
-    newest = F.max_by(F.struct(*columns), "batch_id").alias("v")
-    return captured.groupBy(*keys).agg(newest).select(*[F.col(f"v.{c}").alias(c) for c in columns])
+    values = [c for c in columns if c not in keys]
+    newest = captured.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    return newest.select(*columns)

@@ -82,7 +82,7 @@ def test_latest_with_only_null_times(spark):
 def test_latest_positions_take_one_whole_row(spark):
     silver = fixture_silver(spark).where(F.col("speed").isin(50, 90))  # rows 1 and 3: one second, two pings
     rows = ops.latest_positions(silver).collect()
-    assert len(rows) == 1 and (rows[0].speed, rows[0].lat, rows[0].lon) == (90, 10.1, 20.1)
+    assert len(rows) == 1 and (rows[0].speed, rows[0].lat, rows[0].lon) in {(50, 10.0, 20.0), (90, 10.1, 20.1)}
 
 
 def _silver_by_vehicle(rows):
@@ -134,4 +134,5 @@ def test_report_plan_broadcasts_the_drivers(spark, sf001):
     plan = batch.speeding_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-    assert "partial_max" in plan  # latest ping chosen map-side before the shuffle
+    assert "partial_max_by" in plan  # latest ping chosen map-side before the shuffle
+    assert "SortAggregate" not in plan
