@@ -26,13 +26,14 @@ def parse_pings(messages: DataFrame, ingestion_time: Column | None = None) -> Da
     micro-batch, so all rows of one micro-batch share it.
     """
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    # The struct is projected once and its fields after it, so the JSON parser
-    # runs once per message, not once per field.
-    decoded = messages.select(decode_ping_value(F.col("value")).alias("_ping"))
-    return decoded.select(
-        *[F.col("_ping")[name].alias(name) for name in PING_FIELDS],
+    # The struct is unpacked by a generator (one row per message; a null
+    # struct gives a row of nulls).  The JSON parser then runs once per
+    # message, and filters on ping fields (the silver speed filter) stay above
+    # the parse instead of being pushed below it with the parser inlined.
+    return messages.select(
+        F.inline(F.array(decode_ping_value(F.col("value")))),
         stamp.cast("timestamp").alias("ingestion_time"),
-    )
+    ).select(*PING_FIELDS, "ingestion_time")
 
 
 def encode_pings(pings: DataFrame) -> DataFrame:

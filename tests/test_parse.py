@@ -113,3 +113,9 @@ def test_encode_then_parse_restores_pings(spark, data_root, table_set):
 def test_fixture_timestamp_is_kept_exactly(spark):
     row = ops.parse_pings(messages_df(spark, ping_messages()[3:4])).collect()[0]
     assert row.timestamp == T0 + 59.999
+
+
+def test_parser_runs_once_per_message(spark, sf001):
+    plan = batch.messages_to_silver(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.index("Filter (isnotnull(speed") < plan.index("Generate inline")  # the filter runs after the parse
