@@ -49,6 +49,8 @@ def build_session(
         settings["spark.sql.streaming.stateStore.providerClass"] = (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         )
+        # Commit only each micro-batch's state changes, not a full snapshot.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
