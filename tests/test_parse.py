@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from pinglake import operators as ops
@@ -119,3 +120,38 @@ def test_parser_runs_once_per_message(spark, sf001):
     plan = batch.messages_to_silver(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert plan.index("Filter (isnotnull(speed") < plan.index("Generate inline")  # the filter runs after the parse
+
+
+json_values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**40), 2**40),
+    st.floats(allow_nan=True, allow_infinity=False, width=64),
+    st.text(max_size=8),
+    st.lists(st.integers(0, 9), max_size=2),
+)
+objects = st.dictionaries(
+    st.sampled_from(["vehicle_id", "latitude", "longitude", "speed", "timestamp", "Speed", "heading", "diag"]),
+    json_values,
+    max_size=8,
+)
+
+
+def _payload(obj, cut):
+    text = json.dumps(obj, allow_nan=True)
+    return text[: len(text) - cut].encode() if cut else text.encode()
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(objects, st.integers(0, 3)), min_size=1, max_size=40))
+def test_generated_payloads(spark, cases):
+    payloads = [_payload(obj, cut) for obj, cut in cases]
+    rows = ops.parse_pings(messages_df(spark, payloads)).collect()
+    for (obj, cut), payload, row in zip(cases, payloads, rows):
+        want = reference_parse(payload)
+        got = _key(row[:5])
+        assert got[1:] == _key(want)[1:], payload
+        # Spark's JSON reader gives a non-string vehicle_id as its text; only
+        # string, null and missing ids are compared.
+        if cut or not isinstance(obj.get("vehicle_id"), (bool, int, float, list)):
+            assert got[0] == want[0], payload
