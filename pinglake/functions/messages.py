@@ -24,12 +24,20 @@ def decode_ping_value(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), parsed)
 
 
+# Spark's JSON writer quotes NaN and the infinities; trackers send them as bare
+# tokens, which JSON readers that accept them read as numbers.  Only values of
+# the double fields are unquoted (a quote inside a string value is escaped, so
+# text never matches).
+_QUOTED_SPECIAL_DOUBLE = r'("(?:latitude|longitude|timestamp)":)"(NaN|Infinity|-Infinity)"'
+
+
 def encode_ping_value(*fields: Column | str) -> Column:
     """The five ping fields (by default the columns of those names) as message bytes.
 
     Null fields are left out of the object.  Doubles are written in Java's
-    round-trip form and NaN as the string "NaN", which the parser reads back
-    as NaN, so ``decode_ping_value(encode_ping_value())`` restores each field.
+    round-trip form, NaN and infinities as bare tokens, so
+    ``decode_ping_value(encode_ping_value())`` restores each field.
     """
     cols = [as_col(f) for f in fields] if fields else [F.col(n) for n in PING_FIELDS]
-    return F.to_json(F.struct(*cols)).cast("binary")
+    text = F.to_json(F.struct(*cols))
+    return F.regexp_replace(text, _QUOTED_SPECIAL_DOUBLE, "$1$2").cast("binary")

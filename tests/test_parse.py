@@ -155,3 +155,15 @@ def test_generated_payloads(spark, cases):
         # string, null and missing ids are compared.
         if cut or not isinstance(obj.get("vehicle_id"), (bool, int, float, list)):
             assert got[0] == want[0], payload
+
+
+def test_encoded_special_doubles_are_bare_tokens(spark):
+    rows = [("NaN", float("nan"), float("inf"), 5, float("-inf")), ('x"latitude":"NaN"', None, 1.5, None, 1.0)]
+    df = spark.createDataFrame(rows, "vehicle_id string, latitude double, longitude double, speed int, timestamp double")
+    texts = [bytes(r.value).decode() for r in ops.encode_pings(df).collect()]
+    decoded = [json.loads(t) for t in texts]
+    assert decoded[0]["vehicle_id"] == "NaN" and math.isnan(decoded[0]["latitude"])
+    assert decoded[0]["longitude"] == float("inf") and decoded[0]["timestamp"] == float("-inf")
+    assert decoded[1] == {"vehicle_id": 'x"latitude":"NaN"', "longitude": 1.5, "timestamp": 1.0}
+    back = df.select(decode_ping_value(encode_ping_value()).alias("b")).collect()
+    assert [_key(tuple(r.b)) for r in back] == [_key(r) for r in rows]
