@@ -26,7 +26,7 @@ from pinglake.schemas import BRONZE, GOLD, SILVER, USER_SNAPSHOT
 from pinglake.session import new_run_dir
 from pinglake.sources.layers import layer_schema as stored_schema, read_layer
 from pinglake.sources.registry import newest_snapshot, write_snapshot
-from pinglake.streaming.pipeline import LakePaths
+from pinglake.streaming.lake import LakePaths
 
 
 # --- bronze -----------------------------------------------------------------

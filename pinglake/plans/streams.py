@@ -19,7 +19,7 @@ from pinglake.session import new_run_dir
 from pinglake.sources.layers import stream_layer
 from pinglake.sources.messages import message_file_stream
 from pinglake.streaming.layers import start_bronze_ingest, start_gold_console, start_gold_windows, start_silver_clean
-from pinglake.streaming.pipeline import LakePaths, run_telemetry_streams
+from pinglake.streaming.lake import LakePaths, run_telemetry_streams
 from pinglake.streaming.positions import current_positions, start_latest_positions
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions
 

@@ -7,7 +7,7 @@ from pinglake.streaming.layers import (
     start_gold_windows,
     start_silver_clean,
 )
-from pinglake.streaming.pipeline import LakePaths, run_telemetry_streams
+from pinglake.streaming.lake import LakePaths, run_telemetry_streams
 from pinglake.streaming.positions import current_positions, start_latest_positions
 from pinglake.streaming.sinks import (
     AS_SOON_AS_POSSIBLE,
