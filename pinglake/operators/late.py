@@ -4,8 +4,15 @@ The gold stream keeps a window open until the watermark (the newest event time
 it has seen, less the delay) passes the window's end; a ping that arrives after
 that is dropped from gold while it stays in silver.  This batch job replays
 that rule over the bronze landing order: each bronze micro-batch (its
-``ingestion_time``) is taken as one gold micro-batch, and the watermark a
-micro-batch is checked against is the one left by all earlier micro-batches.
+``ingestion_time``) that adds silver rows is taken as one gold micro-batch.
+
+A window is closed at the end of the micro-batch whose watermark passes its
+end, so a ping is dropped when its window was closed by an earlier micro-batch:
+its late-row check uses the watermark of the previous micro-batch, that is the
+newest event time of all micro-batches before that one, less the delay.  (A
+ping in the very next micro-batch after the one that moved the watermark still
+counts, as the stream behaves when micro-batches follow each other without an
+empty one in between.)
 
 The running maximum over micro-batches is computed in two levels so that no
 task holds the whole history: within each landing day (a window partitioned by
@@ -37,25 +44,33 @@ def first_arrivals(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> Dat
 
 
 def batch_watermarks(arrivals: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per landing micro-batch: the watermark that was in force when it arrived."""
+    """Per micro-batch: the watermark its late rows are checked against."""
+    in_day = Window.partitionBy("day").orderBy("arrived")
+    over_days = Window.orderBy("day")
     batches = (
         arrivals.groupBy("arrived")
         .agg(F.max("event_time").alias("batch_max"))
         .withColumn("day", F.date_trunc("day", "arrived"))
+        .withColumn("before_batch", F.max("batch_max").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("previous_in_day", F.lag("arrived").over(in_day))
     )
-    earlier_today = Window.partitionBy("day").orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         batches.groupBy("day")
-        .agg(F.max("batch_max").alias("day_max"))
-        .withColumn("before_day", F.max("day_max").over(earlier_days))
-        .select("day", "before_day")
+        .agg(F.max("batch_max").alias("day_max"), F.max("arrived").alias("day_last"))
+        .withColumn("before_day", F.max("day_max").over(over_days.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("last_of_previous_day", F.lag("day_last").over(over_days))
+        .select("day", "before_day", "last_of_previous_day")
+    )
+    seen = batches.join(days, "day", "inner").select(
+        "arrived",
+        F.greatest("before_batch", "before_day").alias("seen_before"),
+        F.coalesce("previous_in_day", "last_of_previous_day").alias("previous"),
     )
-    seen = batches.withColumn("before_batch", F.max("batch_max").over(earlier_today)).join(
-        days, "day", "inner"
+    by_previous = seen.select(F.col("arrived").alias("previous"), F.col("seen_before").alias("seen_before_previous"))
+    delay = F.expr(f"INTERVAL {watermark}")
+    return seen.join(by_previous, "previous", "left").select(
+        "arrived", (F.col("seen_before_previous") - delay).alias("watermark")
     )
-    newest_before = F.greatest("before_batch", "before_day")
-    return seen.select("arrived", (newest_before - F.expr(f"INTERVAL {watermark}")).alias("watermark"))
 
 
 def late_pings(
@@ -65,11 +80,12 @@ def late_pings(
     max_speed: int = DEFAULT_MAX_SPEED,
 ) -> DataFrame:
     """Silver pings whose window had closed before their micro-batch arrived."""
-    arrivals = first_arrivals(bronze, max_speed).where(F.col("event_time").isNotNull())
+    arrivals = first_arrivals(bronze, max_speed)
     # One small row per micro-batch: AQE measures it after its stage and
     # broadcasts it when it is under the broadcast threshold.
     marks = batch_watermarks(arrivals, watermark)
-    windowed = arrivals.withColumn("window_end", F.window("event_time", window)["end"])
+    timed = arrivals.where(F.col("event_time").isNotNull())
+    windowed = timed.withColumn("window_end", F.window("event_time", window)["end"])
     return (
         windowed.join(marks, "arrived", "inner")
         .where(F.col("window_end") <= F.col("watermark"))

@@ -82,7 +82,10 @@ def test_watermark_trace_in_append_and_update_mode(spark, scratch):
     def silver():
         return stream_layer(spark, silver_dir, SILVER, max_files_per_trigger=1)
 
-    start_gold_windows(silver(), paths.gold, paths.checkpoint("gold"), UNTIL_CAUGHT_UP).awaitTermination()
+    query = start_gold_windows(silver(), paths.gold, paths.checkpoint("gold"), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p["stateOperators"])
+    assert dropped == 1  # the ping of batch 4, as operators.late.late_pings replays it
     appended = {(_offset(r.start), r.avg_speed, r.total_pings) for r in spark.read.parquet(paths.gold).collect()}
     assert appended == {(0, 30.0, 4), (60, 40.0, 1)}  # window 120 is never closed
 
