@@ -13,11 +13,25 @@ from pinglake.schemas import PING, PING_FIELDS
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
+def unquoted_number(parsed: Column, field: str, text: Column) -> Column:
+    """``parsed`` (a double field of a decoded ping) unless it came from a quoted string.
+
+    Spark's JSON reader also accepts the strings "NaN" and "Infinity" for a
+    double field; a quoted value is text, not a number, so it is null.  The raw
+    text is looked at only when the value is NaN or infinite.
+    """
+    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
+    quoted = text.rlike(rf'"{field}"\s*:\s*"')
+    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
+
+
 def decode_ping_value(value: Column | str) -> Column:
-    """Message bytes to a ``PING`` struct.
+    """Message bytes to a ``PING`` struct, as Spark's JSON reader gives it.
 
     Bytes that are not valid UTF-8 are not a ping: the whole struct is null,
-    as for empty, non-JSON or non-object payloads and tombstones.
+    as for empty, non-JSON or non-object payloads and tombstones.  Use
+    ``pinglake.operators.parse_pings`` for the full rules (it also turns quoted
+    "NaN" and "Infinity" in double fields into null, see ``unquoted_number``).
     """
     text = as_col(value).cast("string")
     parsed = F.from_json(text, PING, _PARSE_OPTIONS)

@@ -7,33 +7,50 @@ one definition of each layer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from pinglake.functions.messages import decode_ping_value, encode_ping_value
+from pinglake.functions.messages import decode_ping_value, encode_ping_value, unquoted_number
 from pinglake.functions.time import event_time
-from pinglake.schemas import PING_FIELDS, SILVER_FIELDS
+from pinglake.schemas import PING, PING_FIELDS, SILVER_FIELDS
 
 DEFAULT_MAX_SPEED = 200
 
 
-def parse_pings(messages: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
+def parse_pings(
+    messages: DataFrame, ingestion_time: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Messages (a ``value`` column of bytes) to bronze rows.
 
     One row per message, repeats and bad messages included: a payload that is
     not a ping gives a row whose five ping fields are all null.  The topic's
     key, offsets and raw text are dropped.  ``ingestion_time`` defaults to the
     start time of the query, which in a stream is the start of each
-    micro-batch, so all rows of one micro-batch share it.
+    micro-batch, so all rows of one micro-batch share it.  ``keep`` names
+    source columns to carry along after the ping fields (for example the
+    topic partition and offset, to trace a row back to its message).
     """
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
     # The struct is unpacked by a generator (one row per message; a null
     # struct gives a row of nulls).  The JSON parser then runs once per
     # message, and filters on ping fields (the silver speed filter) stay above
     # the parse instead of being pushed below it with the parser inlined.
-    return messages.select(
+    decoded = messages.select(
         F.inline(F.array(decode_ping_value(F.col("value")))),
+        # The raw text is kept only for the rare message that holds a quoted
+        # special double, the one case where it is looked at again.
+        F.when(
+            F.col("value").cast("string").contains('"NaN"') | F.col("value").cast("string").contains('Infinity"'),
+            F.col("value").cast("string"),
+        ).alias("_text"),
         stamp.cast("timestamp").alias("ingestion_time"),
-    ).select(*PING_FIELDS, "ingestion_time")
+        *keep,
+    )
+    doubles = {f.name for f in PING.fields if isinstance(f.dataType, T.DoubleType)}
+    return decoded.select(
+        *[unquoted_number(F.col(n), n, F.col("_text")).alias(n) if n in doubles else F.col(n) for n in PING_FIELDS],
+        "ingestion_time",
+        *keep,
+    )
 
 
 def encode_pings(pings: DataFrame) -> DataFrame:

@@ -56,12 +56,14 @@ FIELDS = ("vehicle_id", "latitude", "longitude", "speed", "timestamp")
 def test_parse_matches_reference_reading(spark, data_root, table_set):
     messages = Tables(spark, f"{data_root}/{table_set}").gps_messages()
     assert ops.parse_pings(messages).count() == messages.count()
-    ping = decode_ping_value(F.col("value"))
-    rows = messages.select("value", *[ping[f].alias(f) for f in FIELDS]).collect()
+    key = ("msg_partition", "msg_offset")
+    raw = {(r.msg_partition, r.msg_offset): r.value for r in messages.select(*key, "value").collect()}
+    parsed = ops.parse_pings(messages, keep=key).collect()
+    assert len(parsed) == len(raw)
     mismatches = [
-        (r.value, _key(r[1:]), _key(reference_parse(r.value)))
-        for r in rows
-        if _key(r[1:]) != _key(reference_parse(r.value))
+        (raw[(r.msg_partition, r.msg_offset)], _key(r[:5]))
+        for r in parsed
+        if _key(r[:5]) != _key(reference_parse(raw[(r.msg_partition, r.msg_offset)]))
     ]
     assert not mismatches[:5]
 
