@@ -2,7 +2,7 @@
 inside whole-stage code generation and work on batch and streaming frames."""
 
 from pinglake.functions.keys import driver_key, numeric_suffix
-from pinglake.functions.messages import decode_ping_value, encode_ping_value, unquoted_number
+from pinglake.functions.messages import decode_ping_value, encode_ping_value, string_token, unquoted_number
 from pinglake.functions.text import one_line
 from pinglake.functions.time import MAX_EPOCH_SECONDS, event_time
 
@@ -14,5 +14,6 @@ __all__ = [
     "event_time",
     "numeric_suffix",
     "one_line",
+    "string_token",
     "unquoted_number",
 ]

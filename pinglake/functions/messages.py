@@ -25,13 +25,25 @@ def unquoted_number(parsed: Column, field: str, text: Column) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def string_token(parsed: Column, field: str, text: Column) -> Column:
+    """``parsed`` (a string field of a decoded ping) only if the JSON value was a string.
+
+    Spark's JSON reader gives a number, ``true`` or a nested value as its text;
+    that is a wrongly typed field, so it is null.  ``text`` is the raw message,
+    or null when the message holds the field as a plain string (nothing to check).
+    """
+    not_string = text.isNotNull() & ~text.rlike(rf'"{field}"\s*:\s*"')
+    return F.when(parsed.isNotNull() & not_string, F.lit(None).cast("string")).otherwise(parsed)
+
+
 def decode_ping_value(value: Column | str) -> Column:
     """Message bytes to a ``PING`` struct, as Spark's JSON reader gives it.
 
     Bytes that are not valid UTF-8 are not a ping: the whole struct is null,
     as for empty, non-JSON or non-object payloads and tombstones.  Use
     ``pinglake.operators.parse_pings`` for the full rules (it also turns quoted
-    "NaN" and "Infinity" in double fields into null, see ``unquoted_number``).
+    "NaN" and "Infinity" in double fields and a non-string ``vehicle_id`` into
+    null, see ``unquoted_number`` and ``string_token``).
     """
     text = as_col(value).cast("string")
     parsed = F.from_json(text, PING, _PARSE_OPTIONS)

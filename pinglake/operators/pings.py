@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from pinglake.functions.messages import decode_ping_value, encode_ping_value, unquoted_number
+from pinglake.functions.messages import decode_ping_value, encode_ping_value, string_token, unquoted_number
 from pinglake.functions.time import event_time
 from pinglake.schemas import PING, PING_FIELDS, SILVER_FIELDS
 
@@ -34,20 +34,29 @@ def parse_pings(
     # struct gives a row of nulls).  The JSON parser then runs once per
     # message, and filters on ping fields (the silver speed filter) stay above
     # the parse instead of being pushed below it with the parser inlined.
+    # The raw text is kept only for the rare message the parser's result must be
+    # checked against: one holding a quoted special double, or one without the
+    # id as a plain string.
+    text = F.col("value").cast("string")
+    special = text.contains('"NaN"') | text.contains('Infinity"')
+    plain_id = text.contains('"vehicle_id":"') | text.contains('"vehicle_id": "')
     decoded = messages.select(
         F.inline(F.array(decode_ping_value(F.col("value")))),
-        # The raw text is kept only for the rare message that holds a quoted
-        # special double, the one case where it is looked at again.
-        F.when(
-            F.col("value").cast("string").contains('"NaN"') | F.col("value").cast("string").contains('Infinity"'),
-            F.col("value").cast("string"),
-        ).alias("_text"),
+        F.when(special | ~plain_id, text).alias("_text"),
         stamp.cast("timestamp").alias("ingestion_time"),
         *keep,
     )
-    doubles = {f.name for f in PING.fields if isinstance(f.dataType, T.DoubleType)}
+    raw = F.col("_text")
+    checked = {
+        f.name: unquoted_number(F.col(f.name), f.name, raw)
+        if isinstance(f.dataType, T.DoubleType)
+        else string_token(F.col(f.name), f.name, raw)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in PING.fields
+    }
     return decoded.select(
-        *[unquoted_number(F.col(n), n, F.col("_text")).alias(n) if n in doubles else F.col(n) for n in PING_FIELDS],
+        *[checked[n].alias(n) for n in PING_FIELDS],
         "ingestion_time",
         *keep,
     )

@@ -93,6 +93,9 @@ def test_fixture_messages_give_one_row_each(spark):
         (b'{"timestamp": 1717804859.999, "vehicle_id": "v-7", "heading": 3, "diag": "x"}',
          ("v-7", None, None, None, 1717804859.999)),
         (b"{'vehicle_id': 'V-1'}", (None,) * 5),  # single quotes are not JSON
+        (b'{"vehicle_id": 7, "speed": 5}', (None, None, None, 5, None)),
+        (b'{"vehicle_id" : "V-9" , "latitude": "NaN", "longitude": NaN}', ("V-9", None, float("nan"), None, None)),
+        (b'{"vehicle_id":"V-8","timestamp":"Infinity"}', ("V-8", None, None, None, None)),
     ],
 )
 def test_malformed_and_mistyped_messages(spark, payload, expected):
@@ -149,14 +152,8 @@ def _payload(obj, cut):
 def test_generated_payloads(spark, cases):
     payloads = [_payload(obj, cut) for obj, cut in cases]
     rows = ops.parse_pings(messages_df(spark, payloads)).collect()
-    for (obj, cut), payload, row in zip(cases, payloads, rows):
-        want = reference_parse(payload)
-        got = _key(row[:5])
-        assert got[1:] == _key(want)[1:], payload
-        # Spark's JSON reader gives a non-string vehicle_id as its text; only
-        # string, null and missing ids are compared.
-        if cut or not isinstance(obj.get("vehicle_id"), (bool, int, float, list)):
-            assert got[0] == want[0], payload
+    for payload, row in zip(payloads, rows):
+        assert _key(row[:5]) == _key(reference_parse(payload)), payload
 
 
 def test_encoded_special_doubles_are_bare_tokens(spark):
