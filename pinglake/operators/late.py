@@ -44,32 +44,40 @@ def first_arrivals(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> Dat
 
 
 def batch_watermarks(arrivals: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per micro-batch: the watermark its late rows are checked against."""
+    """Per micro-batch: the watermark its late rows are checked against.
+
+    That is the newest event time of every micro-batch up to the one two before
+    it.  Within a landing day this is a window frame ending two rows back; the
+    first micro-batch of a day adds every earlier day but the last micro-batch
+    of the day before, the second adds every earlier day.
+    """
     in_day = Window.partitionBy("day").orderBy("arrived")
     over_days = Window.orderBy("day")
     batches = (
         arrivals.groupBy("arrived")
         .agg(F.max("event_time").alias("batch_max"))
         .withColumn("day", F.date_trunc("day", "arrived"))
-        .withColumn("before_batch", F.max("batch_max").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("previous_in_day", F.lag("arrived").over(in_day))
+        .withColumn("position", F.row_number().over(in_day))
+        .withColumn("two_back", F.max("batch_max").over(in_day.rowsBetween(Window.unboundedPreceding, -2)))
+        .withColumn("one_back", F.max("batch_max").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
     )
     days = (
         batches.groupBy("day")
-        .agg(F.max("batch_max").alias("day_max"), F.max("arrived").alias("day_last"))
+        .agg(F.max("batch_max").alias("day_max"), F.max_by("one_back", "arrived").alias("day_max_but_last"))
         .withColumn("before_day", F.max("day_max").over(over_days.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("last_of_previous_day", F.lag("day_last").over(over_days))
-        .select("day", "before_day", "last_of_previous_day")
-    )
-    seen = batches.join(days, "day", "inner").select(
-        "arrived",
-        F.greatest("before_batch", "before_day").alias("seen_before"),
-        F.coalesce("previous_in_day", "last_of_previous_day").alias("previous"),
+        .withColumn(
+            "before_day_but_last",
+            F.greatest(
+                F.max("day_max").over(over_days.rowsBetween(Window.unboundedPreceding, -2)),
+                F.lag("day_max_but_last").over(over_days),
+            ),
+        )
+        .select("day", "before_day", "before_day_but_last")
     )
-    by_previous = seen.select(F.col("arrived").alias("previous"), F.col("seen_before").alias("seen_before_previous"))
-    delay = F.expr(f"INTERVAL {watermark}")
-    return seen.join(by_previous, "previous", "left").select(
-        "arrived", (F.col("seen_before_previous") - delay).alias("watermark")
+    earlier_days = F.when(F.col("position") == 1, F.col("before_day_but_last")).otherwise(F.col("before_day"))
+    newest = F.greatest("two_back", earlier_days)
+    return batches.join(days, "day", "inner").select(
+        "arrived", (newest - F.expr(f"INTERVAL {watermark}")).alias("watermark")
     )
 
 
