@@ -42,7 +42,10 @@ def speed_windows(silver: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
 
 
 def closed_speed_windows(
-    silver: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK
+    silver: DataFrame,
+    window: str = DEFAULT_WINDOW,
+    watermark: str = DEFAULT_WATERMARK,
+    watermark_from: DataFrame | None = None,
 ) -> DataFrame:
     """The windows that an event-time watermark of ``watermark`` has closed.
 
@@ -54,6 +57,12 @@ def closed_speed_windows(
     the executors as a literal; the filter on ``end`` is on a grouping
     expression, so Spark applies it before the windows are aggregated and
     open windows are never shuffled.
+
+    ``watermark_from`` is any frame with silver's set of event times (default:
+    silver).  The plausible bronze rows before de-duplication have the same set,
+    since each kept row's time comes from its de-duplication key; taking the
+    maximum there needs no shuffle.
     """
-    cutoff = silver.select((F.max("event_time") - F.expr(f"INTERVAL {watermark}")).alias("cutoff")).scalar()
+    source = silver if watermark_from is None else watermark_from
+    cutoff = source.select((F.max("event_time") - F.expr(f"INTERVAL {watermark}")).alias("cutoff")).scalar()
     return _windowed(silver, window).where(F.col("end") <= cutoff).select(*GOLD_FIELDS)

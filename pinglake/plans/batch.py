@@ -111,7 +111,8 @@ def speed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_windows_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold layer as the stream stores it: only windows the watermark has closed."""
-    return ops.closed_speed_windows(Tables(spark, tables_dir).silver())
+    tables = Tables(spark, tables_dir)
+    return ops.closed_speed_windows(tables.silver(), watermark_from=tables.timed_bronze())
 
 
 def recent_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,11 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     silver = tables.silver()
     return ops.layer_counts(
-        {"bronze": tables.bronze_pings(), "silver": silver, "gold": ops.closed_speed_windows(silver)}
+        {
+            "bronze": tables.bronze_pings(),
+            "silver": silver,
+            "gold": ops.closed_speed_windows(silver, watermark_from=tables.timed_bronze()),
+        }
     )
 
 

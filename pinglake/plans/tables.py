@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.operators.pings import clean_pings
+from pinglake.operators.pings import clean_pings, plausible_pings, with_event_time
 from pinglake.schemas import BRONZE, MESSAGE, USER_SNAPSHOT, USERS
 
 
@@ -50,3 +50,8 @@ class Tables:
     def silver(self) -> DataFrame:
         """Silver as the batch job derives it from the landed bronze pings."""
         return clean_pings(self.bronze_pings())
+
+    def timed_bronze(self) -> DataFrame:
+        """Plausible bronze rows with their event time, before de-duplication:
+        the same set of event times as silver, without its shuffle."""
+        return plausible_pings(with_event_time(self.bronze_pings()))

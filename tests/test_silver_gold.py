@@ -173,3 +173,12 @@ def test_plausible_filter_reaches_the_scan(spark, sf001):
 
 def test_fixture_rows_cover_every_case():
     assert len(PINGS) == 14
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_watermark_from_bronze_equals_silver(spark, data_root, table_set):
+    tables = Tables(spark, f"{data_root}/{table_set}")
+    newest = lambda df: df.agg(F.max("event_time")).first()[0]
+    assert newest(tables.silver()) == newest(tables.timed_bronze())
+    plan = batch.speed_windows_closed(spark, f"{data_root}/{table_set}")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # de-duplication and windows; the cut-off adds none
