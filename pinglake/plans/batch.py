@@ -73,12 +73,12 @@ def messages_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest silver speed and event time of every vehicle."""
-    return ops.latest_pings(Tables(spark, tables_dir).silver())
+    return ops.latest_pings(Tables(spark, tables_dir).latest_source())
 
 
 def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current position of every vehicle, for the fleet map."""
-    return ops.latest_positions(Tables(spark, tables_dir).silver())
+    return ops.latest_positions(Tables(spark, tables_dir).latest_source())
 
 
 def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +87,12 @@ def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct vehicles ever seen in silver."""
-    return ops.active_vehicles_approx(Tables(spark, tables_dir).silver())
+    """Approximate distinct vehicles ever seen in silver.
+
+    Silver holds exactly the vehicle ids of the plausible bronze rows, so the
+    sketch is built from those: each task merges one sketch, with no shuffle.
+    """
+    return ops.active_vehicles_approx(Tables(spark, tables_dir).timed_bronze())
 
 
 def recent_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,25 +189,25 @@ def users_snapshot_extract(
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's latest ping with its driver from every registry extract, newest first."""
     tables = Tables(spark, tables_dir)
-    return ops.traffic_report(tables.silver(), tables.users_extracts())
+    return ops.traffic_report(tables.latest_source(), tables.users_extracts())
 
 
 def speeding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles whose latest ping is above the limit, with drivers from every extract."""
     tables = Tables(spark, tables_dir)
-    return ops.speeding_report(tables.silver(), tables.users_extracts())
+    return ops.speeding_report(tables.latest_source(), tables.users_extracts())
 
 
 def traffic_report_latest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic report against the newest registry extract only."""
     tables = Tables(spark, tables_dir)
-    return ops.traffic_report(tables.silver(), newest_snapshot(tables.users_extracts()))
+    return ops.traffic_report(tables.latest_source(), newest_snapshot(tables.users_extracts()))
 
 
 def speeding_report_latest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speeding report against the newest registry extract only."""
     tables = Tables(spark, tables_dir)
-    return ops.speeding_report(tables.silver(), newest_snapshot(tables.users_extracts()))
+    return ops.speeding_report(tables.latest_source(), newest_snapshot(tables.users_extracts()))
 
 
 def violation_count(spark: SparkSession, tables_dir: str) -> DataFrame:

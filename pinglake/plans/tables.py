@@ -51,6 +51,17 @@ class Tables:
         """Silver as the batch job derives it from the landed bronze pings."""
         return clean_pings(self.bronze_pings())
 
+    def latest_source(self) -> DataFrame:
+        """Rows to take each vehicle's latest silver ping from, without silver's shuffle.
+
+        De-duplication only drops repeats of one vehicle and raw timestamp, which
+        share their event time; so each vehicle's newest event time is the same
+        in the plausible bronze rows as in silver, and the row chosen among those
+        at that time is open in both.  The latest-ping jobs therefore aggregate
+        the plausible rows directly, one map-side-combined aggregate per vehicle.
+        """
+        return self.timed_bronze()
+
     def timed_bronze(self) -> DataFrame:
         """Plausible bronze rows with their event time, before de-duplication:
         the same set of event times as silver, without its shuffle."""
