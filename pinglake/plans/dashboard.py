@@ -48,9 +48,14 @@ def _rows(df: DataFrame, panel: str) -> DataFrame:
     )
 
 
-def dashboard_panels(silver: DataFrame, feed_rows: int = ops.fleet.DEFAULT_FEED_ROWS) -> DataFrame:
+def dashboard_panels(
+    silver: DataFrame, feed_rows: int = ops.fleet.DEFAULT_FEED_ROWS, latest_from: DataFrame | None = None
+) -> DataFrame:
     """All panels of one refresh: three ``fleet`` metric rows, one ``position``
-    row per vehicle and the ``feed_rows`` newest pings as ``recent`` rows."""
+    row per vehicle and the ``feed_rows`` newest pings as ``recent`` rows.
+
+    ``latest_from`` optionally gives rows with silver's vehicles and newest times
+    to take the positions from (see ``Tables.latest_source``)."""
     kpis = ops.fleet_kpis(silver)
     metrics = kpis.select(
         F.explode(
@@ -71,14 +76,15 @@ def dashboard_panels(silver: DataFrame, feed_rows: int = ops.fleet.DEFAULT_FEED_
         F.lit(None).cast("double").alias("lon"),
         F.lit(None).cast("timestamp").alias("event_time"),
     )
-    positions = _rows(ops.latest_positions(silver), "position")
+    positions = _rows(ops.latest_positions(silver if latest_from is None else latest_from), "position")
     recent = _rows(ops.recent_pings(silver, feed_rows), "recent")
     return metrics.unionByName(positions).unionByName(recent)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard refresh over the silver pings derived from bronze."""
-    return dashboard_panels(Tables(spark, tables_dir).silver())
+    tables = Tables(spark, tables_dir)
+    return dashboard_panels(tables.silver(), latest_from=tables.latest_source())
 
 
 def run_dashboard(
