@@ -7,6 +7,7 @@ from pinglake.operators.fleet import (
     layer_counts,
     preview,
     recent_pings,
+    recent_pings_from_bronze,
     recent_windows,
     schema_table,
     show_layer,
@@ -33,6 +34,7 @@ __all__ = [
     "plausible_pings",
     "preview",
     "recent_pings",
+    "recent_pings_from_bronze",
     "recent_windows",
     "schema_table",
     "show_layer",

@@ -96,8 +96,8 @@ def active_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten newest silver pings of the fleet."""
-    return ops.recent_pings(Tables(spark, tables_dir).silver())
+    """The ten newest silver pings of the fleet (de-duplicating only the newest slice of bronze)."""
+    return ops.recent_pings_from_bronze(Tables(spark, tables_dir).bronze_pings())
 
 
 def late_pings_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pinglake import operators as ops
@@ -143,3 +144,37 @@ def test_inspect_layer(spark, sf001, capsys):
     total, sample, schema = ops.inspect_layer(bronze)
     assert total == bronze.count() and len(sample) == 5 and schema == bronze.schema
     assert f"rows: {total}" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_recent_pings_from_bronze_equal_full_path(spark, data_root, table_set):
+    bronze = Tables(spark, f"{data_root}/{table_set}").bronze_pings()
+    sliced = ops.recent_pings_from_bronze(bronze).collect()
+    full = ops.recent_pings(ops.clean_pings(bronze)).collect()
+    assert [r.event_time for r in sliced] == [r.event_time for r in full]
+    candidates = {
+        (r.vehicle_id, r.speed, r.latitude, r.longitude, r.event_time)
+        for r in ops.with_event_time(ops.plausible_pings(bronze)).collect()
+    }
+    assert all(tuple(r) in candidates for r in sliced)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        # The newest ping sent 300 times and three others: fewer than ten timed rows in all.
+        [("V-1", 1.0, 1.0, 50, 100.0)] * 300 + [("V-2", 1.0, 1.0, 40, 10.0), ("V-3", 1.0, 1.0, 30, None), ("V-4", 1.0, 1.0, 20, 5.0)],
+        # A hot copy group at the newest time above many ordinary pings.
+        [("V-9", 1.0, 1.0, 70, 5000.0)] * 400 + [(f"V-{i}", 1.0, 1.0, i % 150, float(i)) for i in range(200)],
+        # Only null and unusable times.
+        [("V-1", 1.0, 1.0, 10, None), ("V-2", 1.0, 1.0, 10, "NaN"), ("V-3", 1.0, 1.0, 10, "1704067200000")],
+    ],
+)
+def test_recent_pings_from_bronze_edge_cases(spark, rows):
+    from tests.fixtures import bronze_df
+
+    bronze = bronze_df(spark, rows)
+    sliced = ops.recent_pings_from_bronze(bronze).collect()
+    full = ops.recent_pings(ops.clean_pings(bronze)).collect()
+    assert [r.event_time for r in sliced] == [r.event_time for r in full]
+    assert len(sliced) == len(full)
