@@ -11,6 +11,8 @@ and returns what its sink holds.  The long-running form of each stream is the
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators.windows import DEFAULT_WATERMARK
@@ -21,7 +23,7 @@ from pinglake.sources.messages import message_file_stream
 from pinglake.streaming.layers import start_bronze_ingest, start_gold_console, start_gold_windows, start_silver_clean
 from pinglake.streaming.lake import LakePaths, run_telemetry_streams
 from pinglake.streaming.positions import current_positions, start_latest_positions
-from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions, state_partitions
 
 DEFAULT_DEDUP_BOUND = "1 hour"
 
@@ -36,6 +38,18 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_layer(spark, tables_dir, path_glob="bronze_pings.parquet")
 
 
+def _owns_its_streams(job):
+    # Each job creates its checkpoints and runs its streams to the end, so it
+    # can choose their state partitions (the cores) whatever the session's
+    # shuffle partitions are, and leave the session as it found it.
+    @functools.wraps(job)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        with state_partitions(spark):
+            return job(spark, tables_dir)
+
+    return run
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -54,6 +68,7 @@ def land_silver(spark: SparkSession, tables_dir: str, paths: LakePaths, dedup_wi
     )
 
 
+@_owns_its_streams
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every GPS message as one parsed bronze row; returns the bronze folder."""
     paths = LakePaths(new_run_dir(spark, "bronze-ingest"))
@@ -66,6 +81,7 @@ def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths.bronze)
 
 
+@_owns_its_streams
 def silver_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the bronze files into silver as a stream; returns the silver folder."""
     paths = LakePaths(new_run_dir(spark, "silver-clean"))
@@ -73,6 +89,7 @@ def silver_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths.silver)
 
 
+@_owns_its_streams
 def silver_clean_stream_bounded_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver stream whose repeat state is bounded to one hour of event time."""
     paths = LakePaths(new_run_dir(spark, "silver-bounded"))
@@ -80,6 +97,7 @@ def silver_clean_stream_bounded_dedup(spark: SparkSession, tables_dir: str) -> D
     return spark.read.parquet(paths.silver)
 
 
+@_owns_its_streams
 def gold_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream silver into gold, appending each window once closed; returns the gold folder."""
     paths = LakePaths(new_run_dir(spark, "gold-windows"))
@@ -89,6 +107,7 @@ def gold_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths.gold)
 
 
+@_owns_its_streams
 def gold_console_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live gold view; returns the last printed version of every window row."""
     paths = LakePaths(new_run_dir(spark, "gold-console"))
@@ -104,6 +123,7 @@ def gold_console_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_versions(spark.read.parquet(capture), ["start", "vehicle_id"], GOLD_FIELDS)
 
 
+@_owns_its_streams
 def telemetry_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages to bronze to silver to gold, each stream to its end; returns the gold folder."""
     paths = LakePaths(new_run_dir(spark, "telemetry"))
@@ -111,6 +131,7 @@ def telemetry_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths.gold)
 
 
+@_owns_its_streams
 def latest_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions kept by a stream over silver; returns them once caught up."""
     paths = LakePaths(new_run_dir(spark, "positions"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,6 +37,26 @@ def check_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str)
         )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start the enclosed streams with ``partitions`` state partitions (default: the cores).
+
+    A stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and keeps
+    it for life; AQE does not resize streaming state.  The session's own value
+    is restored on leaving, so use this around streams that are run to their
+    end inside the block (or whose first micro-batch has completed).
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    chosen = partitions or spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(chosen))
+    try:
+        yield chosen
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments of ``DataStreamWriter.trigger``."""
     return writer.trigger(**trigger) if trigger else writer

@@ -17,3 +17,20 @@ def test_run_folders_are_fresh_and_shared(spark):
     assert configured.rstrip("/") in root
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first != second and first.startswith(root) and second.startswith(root)
+
+
+def test_stream_jobs_leave_shuffle_partitions_as_they_were(spark, sf001):
+    from pinglake.plans import streams
+    from pinglake.streaming.sinks import state_partitions
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "13")
+    try:
+        with state_partitions(spark, 3) as chosen:
+            assert chosen == 3 and spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "13"
+        assert streams.silver_clean_stream(spark, sf001).count() > 0
+        assert spark.conf.get(key) == "13"
+    finally:
+        spark.conf.set(key, before)
