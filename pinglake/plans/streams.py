@@ -7,6 +7,8 @@ to a fresh folder under the session's shared checkpoint folder, runs with an
 ``availableNow`` trigger so that it stops once every input row is processed,
 and returns what its sink holds.  The long-running form of each stream is the
 ``start_*`` function it calls, whose default trigger is the production one.
+Because each job creates its checkpoints, it also chooses their number of state
+partitions (the cluster's cores) and leaves the session's setting unchanged.
 """
 
 from __future__ import annotations
