@@ -45,13 +45,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epoch
         .withColumn("weight", share)
         .withColumn("most", F.col("source_size") * F.lit(float(epochs)))
         .withColumn("full_at", F.col("most") / F.col("weight"))
+        .withColumn("place", F.row_number().over(filling))
         .withColumn("full_before", F.coalesce(F.sum("most").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
         .withColumn("weight_left", F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
         .withColumn("total", F.sum("source_size").over(Window.partitionBy()))
         .withColumn("level", (F.col("total") - F.col("full_before")) / F.col("weight_left"))
     )
     # The first source that the level does not fill fixes the level for all after it.
-    fixed = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(Window.partitionBy())["level"]
+    fixed = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(Window.partitionBy())["level"]
     return table.withColumn("target", F.least("most", F.col("weight") * F.coalesce(fixed, F.lit(float("inf"))))).select("source", "source_size", "target")
 
 
@@ -74,7 +75,7 @@ def source_cuts(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs:
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     edge = (
         ranges.join(small(targets).alias("t"), same(ranges, targets))
-        .where((F.col("before") <= F.col("budget")) & (F.col("budget") < F.col("before") + F.col("inside")))
+        .where((F.col("budget") > 0) & (F.col("before") <= F.col("budget")) & (F.col("budget") < F.col("before") + F.col("inside")))
         .select(ranges["source"], "part", "before", "budget")
     )
     edge = land(edge, "mix-edges")

@@ -124,7 +124,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
         return compute
 
     found = add_columns(rows, make, [StructField("content", BinaryType()), StructField("layout", BinaryType())], keep=["doc_id", "good", "tags"])
-    found = found.select("row.doc_id", "row.good", "content", "layout").toPandas().sort_values(["doc_id", "good"])
+    found = found.select(F.xxhash64("row.doc_id").alias("place"), "row.good", "content", "layout").toPandas().sort_values(["place", "good"])
     good = found["good"].to_numpy()
     if not {0, 1} <= set(good[good >= 0][3::4]) or not {0, 1} <= set(good[good >= 0][::4]):
         return None
