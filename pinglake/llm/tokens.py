@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,54 +25,92 @@ from pinglake.llm.huffman import LONGEST, canonical_code, code_lengths, decode,
 
 #: Ids in a block, beyond which it is closed; a longer document is a block of its own.
 BLOCK_IDS = 1 << 18
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
-_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
-_PUNCT = np.array([b in b".,;:!?" for b in range(256)])
+#: Words whose ids a Python worker remembers from task to task.
+REMEMBERED = 800_000
+_LETTER, _DIGIT, _SIGN = 1, 2, 3
+#: Kinds of ASCII bytes.  Apostrophes begin contractions, and <|> special tokens, so they have none.
+_KINDS = np.array([0 if b >= 128 or b <= 32 or chr(b) in "'<|>" else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN for b in range(256)], np.uint8)
+_PROBES = ["It's Ünder-WAY: don't!! 42.5", "naïve Émile (a+b) x² # 100%", "fjörd's ÿ..."]
 STAGED = "shard int, block int, first long, doc_ids array<long>, counts array<int>, ids binary"
 BLOCKS = "shard int, block int, first long, doc_ids array<long>, counts array<int>, marks binary, bits binary"
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it prints, else one from U+0100 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
+
+
 class WordTokenizer:
-    """Encodes whole texts word by word, each distinct word once.
+    """Encodes whole texts, each distinct word once.
 
-    This holds for tokenizers that never join characters across white space.  A space
-    before a stop or comma that follows a letter changes no token either, so words
-    are remembered without their punctuation, and in lower case if the tokenizer
-    lowers it anyway.
+    Lower-casing byte-level tokenizers that part letters, single digits and other signs
+    get their words cut out beforehand, and the vocabulary's merges are applied to plain
+    words directly.  Whether a tokenizer is of this kind is tried on a few texts; any other
+    encodes whole texts as they are.
     """
 
-    def __init__(self, definition: str, lower: bool = True):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.lower = lower
+        self.letters = byte_letters()
+        self.forget()
+        try:
+            self.by_word = True
+            self.by_word = self.encode(pa.array(_PROBES))[0].tolist() == [i for x in self.whole(_PROBES) for i in x]
+        except Exception:  # a model without these words or merges
+            self.by_word = False
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.starts, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def spaced(self, texts: pa.Array) -> pa.Array:
-        """``texts`` with a space before punctuation that follows a letter or digit."""
+        """``texts`` in lower case, with a space between letters, digits and signs."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         if not len(data):
             return texts
-        # The two-byte letters from U+00C0 on count too, all but the signs U+00D7 and U+00F7.
-        latin = np.zeros(len(data), bool)
-        latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-        at = np.flatnonzero(_PUNCT[data[1:]] & (_ALNUM[data[:-1]] | latin[:-1])) + 1
-        if self.lower and b"<|" not in data.tobytes():  # special tokens are told by case
-            data = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
+        kinds = _KINDS[data]
+        # The two-byte letters from U+00C0 on are letters too, all but the signs U+00D7 and U+00F7.
+        latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+        kinds[latin] = kinds[latin + 1] = _LETTER
+        left, right = kinds[:-1], kinds[1:]
+        at = np.flatnonzero((left != 0) & (right != 0) & ((left != right) | (left == _DIGIT))) + 1
+        if b"<|" not in data.tobytes():  # special tokens are told by case
+            data = data + ((data >= 65) & (data <= 90)).view(np.uint8) * np.uint8(32)
         data = np.insert(data, at, 32)
         offsets = (offsets + np.searchsorted(at, offsets, "left")).astype(np.int32)
         return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word: plain ones straight from the vocabulary, the rest as texts of their own."""
+        merge, letters = self.tokenizer.model.tokenize, self.letters
+        found: list[list[int] | None] = []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                found.append([t.id for t in merge(word)])
+            elif word.isalpha() and max(word) <= "ÿ":
+                found.append([t.id for t in merge("".join([letters[b] for b in word.lower().encode()]))])
+            else:
+                found.append(None)
+        rest = iter(self.whole([w for w, ids in zip(words, found, strict=True) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (no nulls) in order, and the number of ids of each."""
+        if not self.by_word:
+            found = self.whole(texts.to_pylist())
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
         words = pc.ascii_split_whitespace(self.spaced(texts))
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
         coded = pc.list_flatten(words).dictionary_encode()
@@ -80,12 +119,12 @@ class WordTokenizer:
             self.forget()
         new = [w for w in distinct if w not in self.known]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self.encode_words(new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
         own = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()] if distinct else np.empty(0, np.int64)
         lengths = self.lengths[own]
         before = np.concatenate([[0], np.cumsum(lengths)])
@@ -99,12 +138,15 @@ def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarr
 
 def staged_blocks(docs: DataFrame, definition: str, end_id: int, doc_id: str, text: str) -> DataFrame:
     """Blocks of plain ids; partitions and the blocks in them follow doc_id (nulls first, equal ids by text hash)."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     own = docs.select(column(doc_id).cast("long").alias("doc_id"), F.coalesce(column(text).cast("string"), F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     in_order = own.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard = WordTokenizer(shared.value), TaskContext.get().partitionId()
+        held, shard = shared.value, TaskContext.get().partitionId()  # one copy per worker, which outlives its tasks
+        if "tokenizer" not in held:
+            held["tokenizer"] = WordTokenizer(held["definition"])
+        tokenizer = held["tokenizer"]
         names = ["shard", "block", "first", "doc_ids", "counts", "ids"]
         block = first = size = 0
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
@@ -117,7 +159,7 @@ def staged_blocks(docs: DataFrame, definition: str, end_id: int, doc_id: str, te
             return pa.RecordBatch.from_arrays(values, names=names)
 
         for batch in batches:
-            for part in text_slices(batch, "text", BLOCK_IDS * 4):
+            for part in text_slices(batch, "text"):
                 ids, counts = with_end(*tokenizer.encode(part.column("text")), end_id)
                 waiting.append((part.column("doc_id"), counts, ids))
                 size += len(ids)
