@@ -13,7 +13,7 @@ from pinglake.functions.util import as_col
 DEFAULT_MODULUS = 5
 
 # A 32-bit signed decimal integer: optional sign, ASCII digits only.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def numeric_suffix(vehicle_id: Column | str) -> Column:

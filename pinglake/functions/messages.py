@@ -1,6 +1,6 @@
 """The wire format of the GPS topic: one UTF-8 JSON object per ping."""
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 from pinglake.functions.util import as_col
 from pinglake.schemas import PING, PING_FIELDS
@@ -13,41 +13,48 @@ from pinglake.schemas import PING, PING_FIELDS
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def unquoted_number(parsed: Column, field: str, text: Column) -> Column:
-    """``parsed`` (a double field of a decoded ping) unless it came from a quoted string.
+# Text and double fields are read with their JSON types, so that a quoted number, a
+# numeric id and the like can be told from what the field should hold.
+_TYPED = {T.StringType(): "variant", T.DoubleType(): "variant"}
+_RAW = "array<struct<" + ",".join(f"{f.name}:{_TYPED.get(f.dataType, f.dataType.simpleString())}" for f in PING.fields) + ">>"
 
-    Spark's JSON reader also accepts the strings "NaN" and "Infinity" for a
-    double field; a quoted value is text, not a number, so it is null.  The raw
-    text is looked at only when the value is NaN or infinite.
-    """
-    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    quoted = text.rlike(rf'"{field}"\s*:\s*"')
-    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A decoded field if its JSON type fits ``kind``, else null."""
+    if kind not in _TYPED:
+        return value
+    own = F.schema_of_variant(value)
+    fits = own == "STRING" if kind == T.StringType() else ~own.isin("STRING", "BOOLEAN")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
-def string_token(parsed: Column, field: str, text: Column) -> Column:
-    """``parsed`` (a string field of a decoded ping) only if the JSON value was a string.
 
-    Spark's JSON reader gives a number, ``true`` or a nested value as its text;
-    that is a wrongly typed field, so it is null.  ``text`` is the raw message,
-    or null when the message holds the field as a plain string (nothing to check).
-    """
-    not_string = text.isNotNull() & ~text.rlike(rf'"{field}"\s*:\s*"')
-    return F.when(parsed.isNotNull() & not_string, F.lit(None).cast("string")).otherwise(parsed)
+def _whole_ping(parsed: Column) -> Column:
+    """The ping of a message that holds one JSON object and nothing else."""
+    items = parsed["items"]
+    last = F.try_variant_get(F.get(items, F.lit(1))["vehicle_id"], "$", "string")
+    ping = F.get(items, F.lit(0))
+    fields = F.struct(*[_typed(ping[f.name], f.dataType).alias(f.name) for f in PING.fields])
+    return F.when((F.size(items) == 2) & (last == parsed["mark"]), fields)
 
 
 def decode_ping_value(value: Column | str) -> Column:
-    """Message bytes to a ``PING`` struct, as Spark's JSON reader gives it.
+    """Message bytes to a ``PING`` struct.
+
+    A wrongly typed field is null: ``vehicle_id`` must be a JSON string, speed an
+    integral number in 32-bit range, doubles any number or a bare ``NaN`` or
+    ``Infinity``.  The whole struct is null for a tombstone, and for bytes that are not
+    valid UTF-8 or not exactly one JSON object.
 
-    Bytes that are not valid UTF-8 are not a ping: the whole struct is null,
-    as for empty, non-JSON or non-object payloads and tombstones.  Use
-    ``pinglake.operators.parse_pings`` for the full rules (it also turns quoted
-    "NaN" and "Infinity" in double fields and a non-string ``vehicle_id`` into
-    null, see ``unquoted_number`` and ``string_token``).
+    Spark's reader ignores what follows a JSON value, so the message is parsed as the
+    first element of an array that ends in a mark of its own: only a message that is
+    one value leaves the mark in second place.
     """
     text = as_col(value).cast("string")
-    parsed = F.from_json(text, PING, _PARSE_OPTIONS)
-    return F.when(F.is_valid_utf8(text), parsed)
+    mark = F.hex(F.xxhash64(text))
+    array = F.concat(F.lit("["), text, F.lit(',{"vehicle_id":"'), mark, F.lit('"}]'))
+    parsed = F.struct(F.from_json(array, _RAW, _PARSE_OPTIONS).alias("items"), mark.alias("mark"))
+    # Bound to a lambda's variable, the parser's result is computed once for all fields.
+    return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), _whole_ping), F.lit(0)))
 
 
 # Spark's JSON writer quotes NaN and the infinities; trackers send them as bare

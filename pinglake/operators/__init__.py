@@ -14,7 +14,7 @@ from pinglake.operators.fleet import (
 )
 from pinglake.operators.late import late_pings
 from pinglake.operators.latest import latest_per_vehicle, latest_pings, latest_positions
-from pinglake.operators.pings import clean_pings, encode_pings, parse_pings, plausible_pings, with_event_time
+from pinglake.operators.pings import clean_pings, encode_pings, parse_pings, plausible_pings, rejected_messages, with_event_time
 from pinglake.operators.reports import speeding_report, traffic_report, violation_count
 from pinglake.operators.windows import closed_speed_windows, speed_windows
 
@@ -32,6 +32,7 @@ __all__ = [
     "layer_counts",
     "parse_pings",
     "plausible_pings",
+    "rejected_messages",
     "preview",
     "recent_pings",
     "recent_pings_from_bronze",

@@ -52,44 +52,22 @@ def recent_pings(silver: DataFrame, n: int = DEFAULT_FEED_ROWS) -> DataFrame:
     ).limit(n)
 
 
-# Upper tail fractions that may be tried as the slice of bronze holding the
-# newest pings; one sketch pass gives all their thresholds.  The first tried is
-# the smallest expected to hold RECENT_TAIL_ROWS_PER_PING rows per wanted ping.
-RECENT_TAIL_FRACTIONS = (1e-9, 1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
-RECENT_TAIL_ROWS_PER_PING = 100
-
-
 def recent_pings_from_bronze(
     bronze: DataFrame, n: int = DEFAULT_FEED_ROWS, max_speed: int = DEFAULT_MAX_SPEED
 ) -> DataFrame:
     """The ``n`` newest silver pings, without de-duplicating all of bronze.
 
-    One pass counts the plausible timed pings and sketches high quantiles of
-    their event seconds (mergeable, no shuffle); the first threshold tried is
-    the one expected to leave about a hundred rows per wanted ping.  For a
-    threshold ``q``, silver's rows at or
-    after ``q`` are exactly the de-duplicated bronze rows with
-    ``timestamp >= q`` (repeats of a key share their timestamp), a filter that
-    reaches the Parquet scan.  When that slice holds at least ``n`` timed rows
-    its newest ``n`` are silver's newest ``n``, since every row left out is
-    older than ``q``; otherwise the next lower threshold is tried, and at last
-    all of bronze.  Only a handful of scalars reach the driver.
+    Each event second of the plausible bronze rows holds at least one silver
+    ping, so silver's ``n`` newest pings lie within the ``n`` newest distinct
+    seconds.  The smallest of those is a threshold that reaches the Parquet
+    scan, and only rows from it on are de-duplicated.  With fewer distinct
+    seconds, all of bronze is.
     """
-    seconds = F.unix_seconds(event_time("timestamp"))
-    plausible = plausible_pings(bronze, max_speed)
-    sketch = plausible.select(
-        F.count(seconds).alias("timed"),
-        F.percentile_approx(seconds, [1.0 - f for f in RECENT_TAIL_FRACTIONS]).alias("q"),
-    ).first()
-    tried = [
-        q
-        for f, q in zip(RECENT_TAIL_FRACTIONS, sketch["q"] or [])
-        if q is not None and f * sketch["timed"] >= RECENT_TAIL_ROWS_PER_PING * n
-    ]
-    for q in tried:
-        newest = clean_pings(bronze.where(F.col("timestamp") >= F.lit(float(q))), max_speed)
-        if newest.where(F.col("event_time").isNotNull()).limit(n).count() >= n:
-            return recent_pings(newest, n)
+    second = F.unix_seconds(event_time("timestamp")).alias("second")
+    seconds = plausible_pings(bronze, max_speed).select(second).where(F.col("second").isNotNull()).distinct()
+    newest = seconds.orderBy(F.desc("second")).limit(n).collect()
+    if len(newest) == n > 0:
+        bronze = bronze.where(F.col("timestamp") >= F.lit(float(newest[-1]["second"])))
     return recent_pings(clean_pings(bronze, max_speed), n)
 
 

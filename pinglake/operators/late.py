@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pinglake.operators.pings import DEFAULT_MAX_SPEED, _dedup_timestamp, plausible_pings, with_event_time
 from pinglake.operators.windows import DEFAULT_WATERMARK, DEFAULT_WINDOW
+from pinglake.session import land
 
 
 def first_arrivals(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> DataFrame:
@@ -87,8 +88,11 @@ def late_pings(
     watermark: str = DEFAULT_WATERMARK,
     max_speed: int = DEFAULT_MAX_SPEED,
 ) -> DataFrame:
-    """Silver pings whose window had closed before their micro-batch arrived."""
-    arrivals = first_arrivals(bronze, max_speed)
+    """Silver pings whose window had closed before their micro-batch arrived.
+
+    The first arrivals are landed once, in the shared run folder, and read twice.
+    """
+    arrivals = land(first_arrivals(bronze, max_speed), "first-arrivals")
     # One small row per micro-batch: AQE measures it after its stage and
     # broadcasts it when it is under the broadcast threshold.
     marks = batch_watermarks(arrivals, watermark)

@@ -7,11 +7,11 @@ one definition of each layer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
-from pinglake.functions.messages import decode_ping_value, encode_ping_value, string_token, unquoted_number
+from pinglake.functions.messages import decode_ping_value, encode_ping_value
 from pinglake.functions.time import event_time
-from pinglake.schemas import PING, PING_FIELDS, SILVER_FIELDS
+from pinglake.schemas import PING_FIELDS, SILVER_FIELDS
 
 DEFAULT_MAX_SPEED = 200
 
@@ -34,32 +34,11 @@ def parse_pings(
     # struct gives a row of nulls).  The JSON parser then runs once per
     # message, and filters on ping fields (the silver speed filter) stay above
     # the parse instead of being pushed below it with the parser inlined.
-    # The raw text is kept only for the rare message the parser's result must be
-    # checked against: one holding a quoted special double, or one without the
-    # id as a plain string.
-    text = F.col("value").cast("string")
-    special = text.contains('"NaN"') | text.contains('Infinity"')
-    plain_id = text.contains('"vehicle_id":"') | text.contains('"vehicle_id": "')
-    decoded = messages.select(
+    return messages.select(
         F.inline(F.array(decode_ping_value(F.col("value")))),
-        F.when(special | ~plain_id, text).alias("_text"),
         stamp.cast("timestamp").alias("ingestion_time"),
         *keep,
     )
-    raw = F.col("_text")
-    checked = {
-        f.name: unquoted_number(F.col(f.name), f.name, raw)
-        if isinstance(f.dataType, T.DoubleType)
-        else string_token(F.col(f.name), f.name, raw)
-        if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in PING.fields
-    }
-    return decoded.select(
-        *[checked[n].alias(n) for n in PING_FIELDS],
-        "ingestion_time",
-        *keep,
-    )
 
 
 def encode_pings(pings: DataFrame) -> DataFrame:
@@ -82,6 +61,18 @@ def plausible_pings(pings: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> Dat
     return pings.where(F.col("speed") < F.lit(max_speed))
 
 
+def rejected_messages(messages: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> DataFrame:
+    """The messages whose ping fails the silver filter, unchanged, with the ``reason``.
+
+    ``unreadable``: no field could be read; ``no_speed``: none that fits; ``implausible_speed``:
+    ``max_speed`` or more.  Repeats of a good ping are not rejected.
+    """
+    own = ("msg_partition", "msg_offset", "msg_time", "value")
+    unread = F.coalesce(*[F.col(n).cast("string") for n in PING_FIELDS]).isNull()
+    reason = F.when(unread, "unreadable").when(F.col("speed").isNull(), "no_speed").when(F.col("speed") >= max_speed, "implausible_speed")
+    return parse_pings(messages, keep=own).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*own, "reason")
+
+
 def _dedup_timestamp(ts: Column) -> Column:
     # All NaN payloads are one value and -0.0 equals 0.0, on batch and on
     # streaming state alike (the stream compares key bytes).
@@ -115,7 +106,7 @@ def clean_pings(
     if dedup_within is None:
         kept = keyed.dropDuplicates(["vehicle_id", "_dedup_ts"])
     else:
-        kept = keyed.withWatermark("event_time", dedup_within).dropDuplicatesWithinWatermark(
-            ["vehicle_id", "_dedup_ts"]
-        )
+        # A ping without an event time is remembered by its landing time.
+        seen = keyed.withColumn("_seen", F.coalesce("event_time", "ingestion_time"))
+        kept = seen.withWatermark("_seen", dedup_within).dropDuplicatesWithinWatermark(["vehicle_id", "_dedup_ts"])
     return kept.select(*SILVER_FIELDS)

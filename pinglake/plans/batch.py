@@ -25,7 +25,7 @@ from pinglake.plans.tables import Tables
 from pinglake.schemas import BRONZE, GOLD, SILVER, USER_SNAPSHOT
 from pinglake.session import new_run_dir
 from pinglake.sources.layers import layer_schema as stored_schema, read_layer
-from pinglake.sources.registry import newest_snapshot, write_snapshot
+from pinglake.sources.registry import newest_snapshot, snapshot_history, write_snapshot
 from pinglake.streaming.lake import LakePaths
 
 
@@ -71,6 +71,13 @@ def messages_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.clean_pings(parse_messages(spark, tables_dir))
 
 
+def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of the messages that cleaning throws away, with the reason, for repair and replay."""
+    folder = new_run_dir(spark, "quarantine")
+    ops.rejected_messages(Tables(spark, tables_dir).gps_messages()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def latest_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest silver speed and event time of every vehicle."""
     return ops.latest_pings(Tables(spark, tables_dir).latest_source())
@@ -173,6 +180,11 @@ def users_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest_snapshot(users_all_snapshots(spark, tables_dir))
 
 
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who was registered how, from when to when, from the daily registry extracts."""
+    return snapshot_history(users_all_snapshots(spark, tables_dir))
+
+
 def users_snapshot_extract(
     spark: SparkSession, tables_dir: str, snapshot_date: dt.date | None = None
 ) -> DataFrame:

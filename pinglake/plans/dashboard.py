@@ -1,8 +1,9 @@
 """The live fleet dashboard: KPIs, current positions and the newest pings.
 
-One refresh is one Spark query over silver that returns all three panels in
-one long frame (``panel`` says which panel a row belongs to), so the three
-panels share one scan and one de-duplication shuffle of silver.
+One refresh is one Spark query that returns all three panels in one long frame
+(``panel`` says which panel a row belongs to).  Over bronze, only the fleet figures
+need all of it de-duplicated: positions come from the plausible rows as they are, and
+the newest pings from a small slice.
 ``run_dashboard`` repeats the refresh every few seconds and hands each result
 to a callback (a web page, a log, a table writer).
 """
@@ -49,13 +50,17 @@ def _rows(df: DataFrame, panel: str) -> DataFrame:
 
 
 def dashboard_panels(
-    silver: DataFrame, feed_rows: int = ops.fleet.DEFAULT_FEED_ROWS, latest_from: DataFrame | None = None
+    silver: DataFrame,
+    feed_rows: int = ops.fleet.DEFAULT_FEED_ROWS,
+    latest_from: DataFrame | None = None,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """All panels of one refresh: three ``fleet`` metric rows, one ``position``
     row per vehicle and the ``feed_rows`` newest pings as ``recent`` rows.
 
     ``latest_from`` optionally gives rows with silver's vehicles and newest times
-    to take the positions from (see ``Tables.latest_source``)."""
+    to take the positions from (see ``Tables.latest_source``), and ``newest`` the
+    newest pings themselves (see ``recent_pings_from_bronze``)."""
     kpis = ops.fleet_kpis(silver)
     metrics = kpis.select(
         F.explode(
@@ -77,14 +82,15 @@ def dashboard_panels(
         F.lit(None).cast("timestamp").alias("event_time"),
     )
     positions = _rows(ops.latest_positions(silver if latest_from is None else latest_from), "position")
-    recent = _rows(ops.recent_pings(silver, feed_rows), "recent")
+    recent = _rows(ops.recent_pings(silver, feed_rows) if newest is None else newest, "recent")
     return metrics.unionByName(positions).unionByName(recent)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard refresh over the silver pings derived from bronze."""
     tables = Tables(spark, tables_dir)
-    return dashboard_panels(tables.silver(), latest_from=tables.latest_source())
+    newest = ops.recent_pings_from_bronze(tables.bronze_pings())
+    return dashboard_panels(tables.silver(), latest_from=tables.latest_source(), newest=newest)
 
 
 def run_dashboard(

@@ -7,23 +7,23 @@ to a fresh folder under the session's shared checkpoint folder, runs with an
 ``availableNow`` trigger so that it stops once every input row is processed,
 and returns what its sink holds.  The long-running form of each stream is the
 ``start_*`` function it calls, whose default trigger is the production one.
-Because each job creates its checkpoints, it also chooses their number of state
-partitions (the cluster's cores) and leaves the session's setting unchanged.
+State partitions follow the session's ``spark.sql.shuffle.partitions``; where nobody
+has set it, the cores stand in.
 """
 
 from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from pinglake.operators.windows import DEFAULT_WATERMARK
-from pinglake.schemas import GOLD_FIELDS, SILVER
+from pinglake.schemas import GOLD, GOLD_FIELDS, SILVER
 from pinglake.session import new_run_dir
-from pinglake.sources.layers import stream_layer
+from pinglake.sources.layers import read_layer, stream_layer
 from pinglake.sources.messages import message_file_stream
 from pinglake.streaming.layers import start_bronze_ingest, start_gold_console, start_gold_windows, start_silver_clean
-from pinglake.streaming.lake import LakePaths, run_telemetry_streams
+from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
 from pinglake.streaming.positions import current_positions, start_latest_positions
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions, state_partitions
 
@@ -41,9 +41,6 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _owns_its_streams(job):
-    # Each job creates its checkpoints and runs its streams to the end, so it
-    # can choose their state partitions (the cores) whatever the session's
-    # shuffle partitions are, and leave the session as it found it.
     @functools.wraps(job)
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         with state_partitions(spark):
@@ -52,10 +49,6 @@ def _owns_its_streams(job):
     return run
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def _run(query) -> None:
     query.awaitTermination()
 
@@ -77,7 +70,6 @@ def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(
         start_bronze_ingest(
             _messages(spark, tables_dir), paths.bronze, paths.checkpoint("bronze"), UNTIL_CAUGHT_UP,
-            parse_tasks=_cores(spark),
         )
     )
     return spark.read.parquet(paths.bronze)
@@ -122,14 +114,15 @@ def gold_console_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             capture_path=capture,
         )
     )
-    return last_versions(spark.read.parquet(capture), ["start", "vehicle_id"], GOLD_FIELDS)
+    schema = T.StructType([*GOLD.fields, T.StructField("batch_id", T.LongType())])
+    return last_versions(read_layer(spark, capture, schema, missing_ok=True), ["start", "vehicle_id"], GOLD_FIELDS)
 
 
 @_owns_its_streams
 def telemetry_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages to bronze to silver to gold, each stream to its end; returns the gold folder."""
     paths = LakePaths(new_run_dir(spark, "telemetry"))
-    run_telemetry_streams(spark, _messages(spark, tables_dir), paths, parse_tasks=_cores(spark))
+    run_telemetry_streams(spark, _messages(spark, tables_dir), paths)
     return spark.read.parquet(paths.gold)
 
 
@@ -142,3 +135,17 @@ def latest_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = stream_layer(spark, paths.silver, SILVER)
     _run(start_latest_positions(silver, changelog, paths.checkpoint("positions"), UNTIL_CAUGHT_UP))
     return current_positions(spark, changelog)
+
+
+@_owns_its_streams
+def telemetry_live_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three streams running at once until every message has passed; returns the silver folder."""
+    paths = LakePaths(new_run_dir(spark, "telemetry-live"))
+    running = start_telemetry_streams(spark, _messages(spark, tables_dir), paths)
+    try:
+        for query in running.values():
+            query.processAllAvailable()
+    finally:
+        for query in running.values():
+            query.stop()
+    return read_layer(spark, paths.silver, SILVER, missing_ok=True)

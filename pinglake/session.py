@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,21 +23,29 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Streaming state (de-duplication keys, open windows, positions) off the JVM heap, with
+#: only each micro-batch's changes written to the checkpoint.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_made: list[str] = []
+
 
 def build_session(
     app_name: str = "pinglake",
     master: str | None = None,
     shuffle_partitions: int | None = None,
-    rocksdb_state: bool = False,
+    rocksdb_state: bool = True,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Return a session configured for the lake's jobs.
 
     ``shuffle_partitions`` should be sized so that one shuffle partition holds
     roughly 100-200 MB at the expected input size; AQE then coalesces small
-    ones.  ``rocksdb_state`` moves streaming state (the silver de-duplication
-    keys, the gold windows, the latest positions) off the JVM heap, which is
-    what a long-running stream over a large fleet needs.
+    ones.  ``rocksdb_state`` keeps streaming state off the JVM heap, which a
+    long-running stream over a large fleet needs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -46,11 +54,7 @@ def build_session(
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if rocksdb_state:
-        settings["spark.sql.streaming.stateStore.providerClass"] = (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-        # Commit only each micro-batch's state changes, not a full snapshot.
-        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        settings.update(ROCKSDB_STATE)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -81,4 +85,30 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def land(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back.
+
+    What is read more than once is then computed once, and a lost executor costs
+    only the tasks that were running on it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Delete the run folders this process made, and return their number.
+
+    Jobs that land layers return frames that read from these folders, so call
+    it once their results are no longer needed.
+    """
+    jvm, done = spark.sparkContext._jvm, 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        done += bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True))
+    return done

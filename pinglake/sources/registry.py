@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pinglake.schemas import USER_FIELDS, USER_SNAPSHOT
 
@@ -105,3 +105,21 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     partitioned folder is pruned to that one day at run time)."""
     newest = snapshots.select(F.max("snapshot_date")).scalar()
     return snapshots.where(F.col("snapshot_date") == newest)
+
+
+def snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """Daily full copies of the registry as one row per unbroken run of equal details.
+
+    ``valid_from`` is the run's first extract day, ``valid_to`` the first extract day
+    after it (null if it reaches the newest).  A day without any extract breaks no run.
+    """
+    details = ["user_id", "name", "address", "created_at"]
+    by_day = Window.orderBy("snapshot_date")  # one row per extract day
+    days = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(by_day).alias("day"), F.lead("snapshot_date").over(by_day).alias("next_date")
+    )
+    rows = snapshots.select(*details, "snapshot_date").distinct().join(F.broadcast(days), "snapshot_date")
+    run = F.col("day") - F.row_number().over(Window.partitionBy(*details).orderBy("day"))
+    return rows.withColumn("run", run).groupBy(*details, "run").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("next_date", "day").alias("valid_to")
+    ).drop("run")

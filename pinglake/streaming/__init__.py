@@ -7,8 +7,8 @@ from pinglake.streaming.layers import (
     start_gold_windows,
     start_silver_clean,
 )
-from pinglake.streaming.lake import LakePaths, run_telemetry_streams
-from pinglake.streaming.positions import current_positions, start_latest_positions
+from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
+from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions
 from pinglake.streaming.sinks import (
     AS_SOON_AS_POSSIBLE,
     FIVE_SECONDS,
@@ -28,10 +28,12 @@ __all__ = [
     "current_positions",
     "gold_stream",
     "last_versions",
+    "position_changelog",
     "run_telemetry_streams",
     "start_bronze_ingest",
     "start_gold_console",
     "start_gold_windows",
     "start_latest_positions",
     "start_silver_clean",
+    "start_telemetry_streams",
 ]

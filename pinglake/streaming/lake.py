@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.schemas import BRONZE, SILVER
 from pinglake.sources.layers import stream_layer
 from pinglake.streaming.layers import start_bronze_ingest, start_gold_windows, start_silver_clean
-from pinglake.streaming.sinks import UNTIL_CAUGHT_UP
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, announce_sink
 
 
 @dataclass(frozen=True)
@@ -38,27 +39,27 @@ class LakePaths:
         return f"{self.root}/checkpoints/{stream}"
 
 
-def run_telemetry_streams(
-    spark: SparkSession,
-    messages: DataFrame,
-    paths: LakePaths,
-    trigger: dict | None = UNTIL_CAUGHT_UP,
-    parse_tasks: int | None = None,
-) -> None:
+def start_telemetry_streams(spark: SparkSession, messages: DataFrame, paths: LakePaths) -> dict[str, StreamingQuery]:
+    """Start bronze, silver and gold together, with their production triggers.
+
+    Returns the running queries by layer; each takes up what the layer before it
+    lands, until it is stopped.  No layer need exist yet, and a later call with the same
+    paths resumes all three.
+    """
+    started = {"bronze": start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"))}
+    announce_sink(spark, paths.bronze)
+    started["silver"] = start_silver_clean(stream_layer(spark, paths.bronze, BRONZE), paths.silver, paths.checkpoint("silver"))
+    announce_sink(spark, paths.silver)
+    started["gold"] = start_gold_windows(stream_layer(spark, paths.silver, SILVER), paths.gold, paths.checkpoint("gold"))
+    return started
+
+
+def run_telemetry_streams(spark: SparkSession, messages: DataFrame, paths: LakePaths, parse_tasks: int | None = None) -> None:
     """Run bronze, then silver, then gold, each to the end of its input.
 
     Running each layer to the end before the next starts keeps the gold
     watermark independent of how the upstream micro-batches happened to be cut.
-    With a processing-time trigger the three streams would instead be started
-    together and left running; see ``start_*`` in ``pinglake.streaming.layers``.
     """
-    bronze_q = start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"), trigger, parse_tasks=parse_tasks)
-    bronze_q.awaitTermination()
-    silver_q = start_silver_clean(
-        stream_layer(spark, paths.bronze, BRONZE), paths.silver, paths.checkpoint("silver"), trigger
-    )
-    silver_q.awaitTermination()
-    gold_q = start_gold_windows(
-        stream_layer(spark, paths.silver, SILVER), paths.gold, paths.checkpoint("gold"), trigger
-    )
-    gold_q.awaitTermination()
+    start_bronze_ingest(messages, paths.bronze, paths.checkpoint("bronze"), UNTIL_CAUGHT_UP, parse_tasks=parse_tasks).awaitTermination()
+    start_silver_clean(stream_layer(spark, paths.bronze, BRONZE), paths.silver, paths.checkpoint("silver"), UNTIL_CAUGHT_UP).awaitTermination()
+    start_gold_windows(stream_layer(spark, paths.silver, SILVER), paths.gold, paths.checkpoint("gold"), UNTIL_CAUGHT_UP).awaitTermination()

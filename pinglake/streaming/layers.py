@@ -17,7 +17,7 @@ from pinglake.streaming.sinks import (
     FIVE_SECONDS,
     capture_batch,
     check_sink_checkpoint,
-    with_trigger,
+    start_stream,
 )
 
 
@@ -31,7 +31,7 @@ def _start_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict
     )
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    return start_stream(writer, stream.sparkSession, trigger)
 
 
 def start_bronze_ingest(
@@ -100,42 +100,47 @@ def start_gold_windows(
     return _start_parquet(gold_stream(silver, window, watermark), path, checkpoint, trigger, name)
 
 
+def print_batch(batch: DataFrame, batch_id: int, num_rows: int | None = None) -> None:
+    """Print the rows of one micro-batch, untruncated: all, or ``num_rows`` if given.
+
+    The driver holds one partition's rows at a time.
+    """
+    print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
+    print(" | ".join(batch.columns))
+    for row in (batch if num_rows is None else batch.limit(num_rows)).toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
 def start_gold_console(
     silver: DataFrame,
     checkpoint: str | None = None,
     trigger: dict | None = FIVE_SECONDS,
     window: str = DEFAULT_WINDOW,
     watermark: str = DEFAULT_WATERMARK,
-    num_rows: int = 20,
+    num_rows: int | None = None,
     capture_path: str | None = None,
     name: str | None = "gold_console",
 ) -> StreamingQuery:
-    """Live debug view of gold: print the changed window rows at every trigger.
+    """Live debug view of gold: print every changed window row at every trigger.
 
-    Update mode, so open windows are shown as they change.  Rows are printed
-    untruncated by Spark's console sink.  With ``capture_path`` each
-    micro-batch is instead printed from ``foreachBatch`` and its changed rows
-    are also kept by batch id, so the last printed version of each window can
-    be read back (``pinglake.streaming.sinks.last_versions``).
+    Update mode, so open windows are shown as they change.  ``num_rows`` limits
+    what is printed.  With ``capture_path`` the changed rows are also kept by batch
+    id, so the last printed version of each window can be read back
+    (``pinglake.streaming.sinks.last_versions``).
     """
-    windows = gold_stream(silver, window, watermark).writeStream.outputMode("update")
-    if capture_path is None:
-        writer = windows.format("console").option("truncate", "false").option("numRows", str(num_rows))
-    else:
-
-        def emit(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                print(f"-------------------------------------------\nBatch: {batch_id}\n"
-                      "-------------------------------------------")
-                batch.show(num_rows, truncate=False)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            print_batch(batch, batch_id, num_rows)
+            if capture_path is not None:
                 capture_batch(batch, batch_id, capture_path)
-            finally:
-                batch.unpersist()
+        finally:
+            batch.unpersist()
 
-        writer = windows.foreachBatch(emit)
+    writer = gold_stream(silver, window, watermark).writeStream.outputMode("update").foreachBatch(emit)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    return start_stream(writer, silver.sparkSession, trigger)

@@ -1,21 +1,42 @@
 """Current fleet positions kept up to date as silver grows.
 
-Instead of rereading all of silver, a streaming aggregate keeps one state row
-per vehicle: the greatest ``(event_time, speed, latitude, longitude)`` seen so
-far, so a late ping replaces the current one only when it is newer.  At each
-trigger the vehicles that changed are published (update mode) as one
-partition of a changelog folder; the current positions are the newest version
-of each vehicle in that changelog.
+Instead of rereading all of silver, a streaming aggregate keeps one state row per
+vehicle: its ping of the greatest event time, the earliest micro-batch's among equals.
+So a late or equally new ping changes nothing.  At each trigger the vehicles whose
+position changed are published as one partition of a changelog folder.  At intervals
+the changelog is folded into a snapshot; the current positions are the newest snapshot
+and the changes after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pinglake.operators.latest import latest_positions
-from pinglake.schemas import POSITION_FIELDS
-from pinglake.streaming.sinks import AS_SOON_AS_POSSIBLE, capture_batch, last_versions, with_trigger
+from pinglake.operators.latest import recency
+from pinglake.schemas import POSITION_FIELDS, SILVER
+from pinglake.sources.layers import read_layer
+from pinglake.streaming.sinks import AS_SOON_AS_POSSIBLE, capture_batch, last_versions, start_stream
+
+SNAPSHOT_EVERY = 50
+
+_TYPES = {"lat": "latitude", "lon": "longitude"}
+CHANGE = T.StructType(
+    [T.StructField(n, SILVER[_TYPES.get(n, n)].dataType) for n in POSITION_FIELDS]
+    + [T.StructField("batch_time", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+)
+SNAPSHOT = T.StructType([*CHANGE.fields, T.StructField("up_to", T.LongType())])
+
+
+def position_changes(silver: DataFrame) -> DataFrame:
+    """From a silver stream, each micro-batch's changed vehicles with their new position (update mode)."""
+    earliest = F.struct(recency(), -F.unix_micros("batch_time"))
+    picked = {"speed": "speed", "lat": "latitude", "lon": "longitude", "event_time": "event_time"}
+    latest = silver.withColumn("batch_time", F.current_timestamp()).groupBy("vehicle_id").agg(
+        *[F.max_by(c, earliest).alias(n) for n, c in picked.items()],
+        F.max_by("batch_time", earliest).alias("batch_time"),
+    )
+    return latest.where(F.col("batch_time") == F.current_timestamp()).select(*POSITION_FIELDS, "batch_time")
 
 
 def start_latest_positions(
@@ -24,23 +45,42 @@ def start_latest_positions(
     checkpoint: str,
     trigger: dict | None = AS_SOON_AS_POSSIBLE,
     name: str | None = "latest_positions",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Publish each micro-batch's changed vehicles with their new latest position."""
+    """Publish each micro-batch's changed vehicles; fold the changelog into a snapshot every ``snapshot_every`` micro-batches."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        capture_batch(batch, batch_id, changelog_path)
+        capture_batch(batch, batch_id, f"{changelog_path}/changes")
+        if (batch_id + 1) % snapshot_every == 0:
+            folded = newest_changes(batch.sparkSession, changelog_path, before=batch_id)
+            folded.withColumn("up_to", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("up_to").parquet(f"{changelog_path}/snapshots")
 
-    writer = (
-        latest_positions(silver)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    writer = position_changes(silver).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    return start_stream(writer, silver.sparkSession, trigger)
+
+
+def newest_changes(spark: SparkSession, changelog_path: str, before: int | None = None) -> DataFrame:
+    """Each vehicle's last change, from the newest snapshot (older than batch ``before`` if given) and the changes after it."""
+    snapshots = read_layer(spark, f"{changelog_path}/snapshots", SNAPSHOT, missing_ok=True)
+    if before is not None:
+        snapshots = snapshots.where(F.col("up_to") < before)
+    newest = snapshots.agg(F.max("up_to")).first()[0]
+    changes = read_layer(spark, f"{changelog_path}/changes", CHANGE, missing_ok=True)
+    if newest is not None:
+        folded = snapshots.where(F.col("up_to") == newest).select(*CHANGE.names)
+        changes = changes.where(F.col("batch_id") > newest).select(*CHANGE.names).union(folded)
+    return last_versions(changes, ["vehicle_id"], CHANGE.names)
+
+
+def position_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """Every published change: the vehicle, its new position and the time of the micro-batch."""
+    return read_layer(spark, f"{changelog_path}/changes", CHANGE, missing_ok=True).select(*POSITION_FIELDS, "batch_time")
 
 
 def current_positions(spark: SparkSession, changelog_path: str) -> DataFrame:
     """The newest published position of every vehicle."""
-    return last_versions(spark.read.parquet(changelog_path), ["vehicle_id"], POSITION_FIELDS)
+    return newest_changes(spark, changelog_path).select(*POSITION_FIELDS)

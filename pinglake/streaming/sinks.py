@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from pinglake.session import ROCKSDB_STATE
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 AS_SOON_AS_POSSIBLE: dict = {}
@@ -21,45 +23,63 @@ class SinkCheckpointMismatch(RuntimeError):
     """
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _entries(spark: SparkSession, path: str) -> int:
+    """Number of entries in a folder; 0 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.listStatus(folder)) if fs.exists(folder) else 0
 
 
 def check_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
     """Refuse a file sink with a commit log when its checkpoint has no offsets."""
-    if _fs_exists(spark, f"{sink_path}/_spark_metadata") and not _fs_exists(spark, f"{checkpoint}/offsets"):
+    if _entries(spark, f"{sink_path}/_spark_metadata") and not _entries(spark, f"{checkpoint}/offsets"):
         raise SinkCheckpointMismatch(
             f"{sink_path} already holds a stream's output but {checkpoint} is a new checkpoint; "
             "resume with the original checkpoint or write to a new folder"
         )
 
 
+def announce_sink(spark: SparkSession, path: str) -> None:
+    """Create a stream sink's empty folder and commit log, so that a stream can read
+    from it before its first micro-batch, and sees committed files only."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(log)
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
-    """Start the enclosed streams with ``partitions`` state partitions (default: the cores).
-
-    A stream fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and keeps
-    it for life; AQE does not resize streaming state.  The session's own value
-    is restored on leaving, so use this around streams that are run to their
-    end inside the block (or whose first micro-batch has completed).
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    chosen = partitions or spark.sparkContext.defaultParallelism
-    spark.conf.set(key, str(chosen))
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Inside the block, ``settings`` hold where the session has none of its own."""
+    own = spark.conf.getAll
+    missing = {k: v for k, v in settings.items() if k not in own}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
     try:
-        yield chosen
+        yield
     finally:
-        spark.conf.set(key, before)
+        for key in missing:
+            spark.conf.unset(key)
+
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[int]:
+    """Streams started inside get the session's ``spark.sql.shuffle.partitions`` as state partitions.
 
-def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
-    """Apply a trigger given as keyword arguments of ``DataStreamWriter.trigger``."""
-    return writer.trigger(**trigger) if trigger else writer
+    Only where nobody has set it do the cores stand in for Spark's default.  A
+    stream fixes the number when its checkpoint is created, and keeps it for life;
+    AQE does not resize streaming state.
+    """
+    key = "spark.sql.shuffle.partitions"
+    with _defaults(spark, {key: str(spark.sparkContext.defaultParallelism)}):
+        yield int(spark.conf.get(key))
+
+
+def start_stream(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+    """Start a stream with a trigger given as keyword arguments of ``DataStreamWriter.trigger``.
+
+    Its state is kept in RocksDB unless the session names another state store.
+    """
+    with _defaults(spark, ROCKSDB_STATE):
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def capture_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -85,5 +105,5 @@ def last_versions(captured: DataFrame, keys: list[str], columns: list[str]) -> D
     batch, so every column comes from the row of its greatest ``batch_id``.
     """
     values = [c for c in columns if c not in keys]
-    newest = captured.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    newest = captured.groupBy(*keys).agg(*[F.max_by(c, F.col("batch_id")).alias(c) for c in values])
     return newest.select(*columns)

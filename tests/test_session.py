@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from pinglake.session import new_run_dir, shared_dir
 
 
@@ -19,18 +22,34 @@ def test_run_folders_are_fresh_and_shared(spark):
     assert first != second and first.startswith(root) and second.startswith(root)
 
 
-def test_stream_jobs_leave_shuffle_partitions_as_they_were(spark, sf001):
+def test_only_own_run_folders_are_removed(spark):
+    from pinglake.session import land, remove_run_dirs
+
+    frame, other = land(spark.range(3), "mine"), f"{shared_dir(spark)}/other"
+    spark.range(2).write.parquet(other)
+    folder = frame.inputFiles()[0].rsplit("/", 1)[0]
+    assert frame.count() == 3 and remove_run_dirs(spark) >= 1 and remove_run_dirs(spark) == 0
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(folder)
+    assert spark.read.parquet(other).count() == 2
+
+
+def test_stream_state_follows_the_session(spark, sf001):
+    """A number of partitions that someone has set is kept; only Spark's default gives way to the cores."""
     from pinglake.plans import streams
     from pinglake.streaming.sinks import state_partitions
 
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, "13")
     try:
-        with state_partitions(spark, 3) as chosen:
-            assert chosen == 3 and spark.conf.get(key) == "3"
-        assert spark.conf.get(key) == "13"
+        spark.conf.set(key, "13")
+        with state_partitions(spark) as chosen:
+            assert chosen == 13 and spark.conf.get(key) == "13"
         assert streams.silver_clean_stream(spark, sf001).count() > 0
         assert spark.conf.get(key) == "13"
+        other = spark.newSession()
+        other.conf.unset(key)
+        with state_partitions(other) as chosen:
+            assert chosen == (int(before) if key in other.conf.getAll else spark.sparkContext.defaultParallelism)
     finally:
         spark.conf.set(key, before)

@@ -25,8 +25,9 @@ from pinglake.streaming import (
     start_gold_windows,
     start_latest_positions,
     start_silver_clean,
+    start_telemetry_streams,
 )
-from pinglake.streaming.positions import current_positions
+from pinglake.streaming.positions import current_positions, position_changelog
 from tests.fixtures import T0, messages_df, ping_messages
 
 UTC = dt.timezone.utc
@@ -194,23 +195,31 @@ def test_silver_and_gold_streams_equal_batch(spark, sf001):
 
 
 def test_telemetry_streams_equal_batch_backfill(spark, sf001):
-    gold = streams.telemetry_streams(spark, sf001).collect()
+    gold = streams.telemetry_streams(spark, sf001)
+    root = gold.inputFiles()[0].split("/gold/")[0]
     expected = ops.closed_speed_windows(batch.messages_to_silver(spark, sf001)).collect()
-    assert {(r.start, r.vehicle_id, r.total_pings) for r in gold} == {(r.start, r.vehicle_id, r.total_pings) for r in expected}
+    key = lambda rows: {(r.start, r.vehicle_id, r.total_pings) for r in rows}
+    assert key(gold.collect()) == key(expected)
+    silver = read_layer(spark, LakePaths(root).silver)
+    means = {(r.start, r.vehicle_id): r.avg_speed for r in ops.speed_windows(silver).collect()}
+    assert all(r.avg_speed == pytest.approx(means[r.start, r.vehicle_id]) for r in gold.collect())
+    assert silver.count() == batch.messages_to_silver(spark, sf001).count()
+    assert read_layer(spark, LakePaths(root).bronze).count() == batch.parse_messages(spark, sf001).count()
 
 
 def test_positions_stream_keeps_the_newest(spark, scratch, sf001):
     silver_dir = f"{scratch}/silver"
-    # The second batch brings a late ping, older than the current one.
-    batches = [[(50, 20)], [(10, 99)], [(70, 5)]]
-    _write_batches(_local(silver_dir), batches)
+    # The second batch brings a ping of the same second, the third a late one.
+    _write_batches(_local(silver_dir), [[(50, 20)], [(50, 99)], [(10, 7)], [(70, 5)]])
     changelog = f"{scratch}/changelog"
     stream = stream_layer(spark, silver_dir, SILVER, max_files_per_trigger=1)
-    start_latest_positions(stream, changelog, f"{scratch}/ckpt", UNTIL_CAUGHT_UP).awaitTermination()
+    start_latest_positions(stream, changelog, f"{scratch}/ckpt", UNTIL_CAUGHT_UP, snapshot_every=2).awaitTermination()
     rows = current_positions(spark, changelog).collect()
     assert [(r.vehicle_id, r.speed, _offset(r.event_time)) for r in rows] == [("V-1", 5, 70)]
-    published = {r.batch_id: (r.speed, _offset(r.event_time)) for r in spark.read.parquet(changelog).collect()}
-    assert published[0] == published[1] == (20, 50)  # the late ping did not replace the current one
+    published = sorted((_offset(r.event_time), r.speed) for r in position_changelog(spark, changelog).collect())
+    assert published == [(50, 20), (70, 5)]  # equally new and late pings publish nothing
+    snapshots = spark.read.parquet(f"{changelog}/snapshots").collect()
+    assert {(r.up_to, r.speed) for r in snapshots} >= {(1, 20), (3, 5)}
 
     positions = streams.latest_positions_stream(spark, sf001).collect()
     expected = batch.latest_positions(spark, sf001).collect()
@@ -218,12 +227,48 @@ def test_positions_stream_keeps_the_newest(spark, scratch, sf001):
     assert len(positions) == len(expected)
 
 
-def test_console_view_uses_the_console_sink(spark, scratch):
+def test_console_view_prints_every_changed_row(spark, scratch, capfd):
     silver_dir = f"{scratch}/silver"
-    _write_batches(_local(silver_dir), TRACE[:2])
-    stream = stream_layer(spark, silver_dir, SILVER, max_files_per_trigger=1)
-    query = start_gold_console(stream, f"{scratch}/ckpt", UNTIL_CAUGHT_UP)
-    query.awaitTermination()
-    progress = query.recentProgress
-    assert "Console" in progress[-1]["sink"]["description"]
-    assert [p["numInputRows"] for p in progress if p["numInputRows"]] == [2, 1]
+    _write_batches(_local(silver_dir), [[(60 * i, i) for i in range(45)]])
+    stream = stream_layer(spark, silver_dir, SILVER)
+    start_gold_console(stream, f"{scratch}/ckpt", UNTIL_CAUGHT_UP).awaitTermination()
+    assert sum("V-1" in line for line in capfd.readouterr().out.splitlines()) == 45
+
+
+def test_repeats_without_a_time_stay_out_within_the_bound(spark, scratch):
+    bronze_dir = f"{scratch}/bronze"
+    _write_batches(_local(bronze_dir), [[(5, 10)]] * 3, bronze=True)
+    for i in range(3):
+        path = f"{_local(bronze_dir)}/batch-{i}.parquet"
+        table = pq.read_table(path)
+        pq.write_table(table.set_column(table.schema.get_field_index("timestamp"), "timestamp", pa.array([None], pa.float64())), path)
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+    paths = LakePaths(scratch)
+    stream = stream_layer(spark, bronze_dir, BRONZE, max_files_per_trigger=1)
+    start_silver_clean(stream, paths.silver, paths.checkpoint("silver"), UNTIL_CAUGHT_UP, dedup_within="1 hour").awaitTermination()
+    assert spark.read.parquet(paths.silver).count() == 1
+
+
+def test_stream_jobs_on_empty_bronze(spark, scratch):
+    spark.createDataFrame([], BRONZE).write.parquet(f"{scratch}/bronze_pings.parquet")
+    assert streams.gold_console_stream(spark, scratch).count() == 0
+    assert streams.latest_positions_stream(spark, scratch).count() == 0
+
+
+def test_live_run(spark, scratch):
+    """All three run at once with their own triggers, before any layer exists, and resume."""
+    topic, paths = f"{scratch}/topic", LakePaths(scratch)
+    os.makedirs(_local(topic))
+    for name, bronze_rows in (("first", 15), ("again", 30)):
+        running = start_telemetry_streams(spark, message_file_stream(spark, topic), paths)
+        try:
+            assert set(running) == {"bronze", "silver", "gold"} and all(q.isActive for q in running.values())
+            _message_file(spark, topic, name)
+            for query in running.values():
+                query.processAllAvailable()
+            assert all(q.isActive for q in running.values())
+        finally:
+            for query in running.values():
+                query.stop()
+        assert read_layer(spark, paths.bronze).count() == bronze_rows
+        assert read_layer(spark, paths.silver).count() == 10
