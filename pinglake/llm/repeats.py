@@ -35,7 +35,7 @@ SEGMENT = 1 << 20
 #: Runs of one anchor with different surroundings, beyond which its strings are dealt out one by one.
 WIDE = 20_000
 #: Text that one sorting group stands for, about.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 LAST = (1 << 63) - 1
 RUNS = {"anchor": "<u8", "around": "<u8", "doc": "<i8", "copy": "<i4", "start": "<i8", "ahead": "<u1"}
 TEXTS = {"doc": "<i8", "copy": "<i4", "start": "<i8", "ahead": "<u1"}
@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def runs_of(batches):
         for batch in batches:
-            for part in text_slices(batch, "text", GROUP_BYTES):
+            for part in text_slices(batch, "text"):
                 texts, docs_in, copies = part.column("text").cast(pa.binary()).to_pylist(), part.column("doc").to_numpy(), part.column("copy").to_numpy()
                 each = [find_runs(np.frombuffer(t, np.uint8)) for t in texts]
                 own = np.repeat(np.arange(len(each)), [len(x["start"]) for x in each])
@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def texts_of(batches):
         for batch in batches:
-            for part in text_slices(batch, "text", GROUP_BYTES):
+            for part in text_slices(batch, "text"):
                 columns: dict[str, list] = {k: [] for k in ("group", *TEXTS)}
                 texts = []
                 for doc, copy, text, own in zip(*(part.column(c) for c in ("doc", "copy")), part.column("text").cast(pa.binary()), part.column("runs"), strict=True):
@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def cut(batches):
         for batch in batches:
-            for part in text_slices(batch, "text", GROUP_BYTES):
+            for part in text_slices(batch, "text"):
                 spans, kept = [], []
                 for copy, text, own in zip(part.column("copy").to_pylist(), part.column("text").cast(pa.binary()).to_pylist(), part.column("runs"), strict=True):
                     found = own.values
