@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.llm.common import land, read_table
+from pinglake.llm.common import read_table
 from pinglake.llm.decontaminate import remove_contaminated
 from pinglake.llm.language import keep_identified
 from pinglake.llm.mixing import mix
 from pinglake.llm.sharding import shard
 from pinglake.llm.simhash import keep_one_of_each
+from pinglake.session import land
 
 SHARDS = 8
 

@@ -1,4 +1,4 @@
-"""Shared helpers of the corpus operators: reading, landing, and text work in Arrow batches."""
+"""Shared helpers of the corpus operators: reading, and text work in Arrow batches."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pinglake.session import new_run_dir
-
 SLICE_BYTES = 4 << 20
 BROADCAST_ROWS = 1_000_000
 
@@ -21,17 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def land(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage in a place every executor can reach, so a lost executor
-    costs only the tasks that were running on it.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``limit`` rows, else as it is
     (a shuffle join follows).  Call it on landed tables: it counts the rows."""

@@ -33,11 +33,9 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-class TestWindows:
+class WindowIndex:
     """The distinct windows of a test set, as numbered words, with the items that hold each."""
 
-    __test__ = False  # not a test class, whatever pytest makes of its name
-
     def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW):
         self.window = window
         self.numbers: dict[bytes, int] = {}
@@ -84,7 +82,7 @@ def as_keys(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1] * 4}").ravel()
 
 
-def spans_of(texts: list[bytes], tests: TestWindows) -> list[tuple[int, list[int], set[str]]]:
+def spans_of(texts: list[bytes], tests: WindowIndex) -> list[tuple[int, list[int], set[str]]]:
     """For each text: its number of words, the hit runs as a flat list of starts and ends, the items found."""
     each = [np.fromiter(map(tests.numbers.get, words, repeat(0)), np.int64, len(words)) for words in map(words_of, texts)]
     sizes = np.array([len(x) + 1 for x in each])  # a zero after each text keeps windows inside it
@@ -127,7 +125,7 @@ def find_passages(
     if size > MOST_TEST_BYTES:
         raise ValueError(f"the test set has {size} bytes of text, more than the {MOST_TEST_BYTES} that fit in each task: search it in parts")
     rows = benchmark.select(F.coalesce(column(item_id).cast("string"), F.lit("")), column(item_text).cast("string")).collect()
-    tests = TestWindows([(name, (value or "").encode()) for name, value in rows], window)
+    tests = WindowIndex([(name, (value or "").encode()) for name, value in rows], window)
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tests))
     fields = [
         StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("spans", ArrayType(IntegerType())),

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.llm.common import column, land, small
+from pinglake.llm.common import column, small
+from pinglake.session import land
 
 QUOTIENT_BITS = 10
 #: Fingerprints in one range, about; the number of ranges follows the table.

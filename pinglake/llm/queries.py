@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.llm import decontaminate, exact, hosts, language, mixing, quality, repeats, sharding, simhash, tokens
-from pinglake.llm.common import column, land, read_table
-from pinglake.session import new_run_dir
+from pinglake.llm.common import column, read_table
+from pinglake.session import land, new_run_dir
 
 END_ID = 1
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]

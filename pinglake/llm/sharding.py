@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.common import column, land
+from pinglake.llm.common import column
+from pinglake.session import land
 
 BINS = 4096
 TIE_BITS = 31

@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from pinglake.llm.common import add_columns, land, small
+from pinglake.llm.common import add_columns, small
 from pinglake.llm.components import connected_components
+from pinglake.session import land
 
 #: Generator polynomial of the binary Golay code, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GOLAY = 0b110001110101
