@@ -16,6 +16,7 @@ from pinglake.operators.late import late_pings
 from pinglake.operators.latest import latest_per_vehicle, latest_pings, latest_positions
 from pinglake.operators.pings import clean_pings, encode_pings, parse_pings, plausible_pings, rejected_messages, with_event_time
 from pinglake.operators.reports import speeding_report, traffic_report, violation_count
+from pinglake.operators.runs import speeding_episodes, vehicle_trips
 from pinglake.operators.windows import closed_speed_windows, speed_windows
 
 __all__ = [
@@ -40,8 +41,10 @@ __all__ = [
     "schema_table",
     "show_layer",
     "speed_windows",
+    "speeding_episodes",
     "speeding_report",
     "traffic_report",
+    "vehicle_trips",
     "violation_count",
     "with_event_time",
 ]

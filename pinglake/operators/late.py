@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pinglake.operators.pings import DEFAULT_MAX_SPEED, _dedup_timestamp, plausible_pings, with_event_time
+from pinglake.operators.pings import DEFAULT_MAX_SPEED, plausible_pings, timed_key, with_event_time
 from pinglake.operators.windows import DEFAULT_WATERMARK, DEFAULT_WINDOW
 from pinglake.session import land
 
@@ -33,7 +33,7 @@ def first_arrivals(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> Dat
     keyed = (
         with_event_time(bronze)
         .transform(lambda df: plausible_pings(df, max_speed))
-        .withColumn("_dedup_ts", _dedup_timestamp(F.col("timestamp")))
+        .withColumn("_dedup_ts", timed_key(F.col("timestamp")))
     )
     # Every min_by shares the landing time as its key, so all columns come
     # from one of the first-landed rows.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.functions.messages import decode_ping_value, encode_ping_value
 from pinglake.functions.time import event_time
+from pinglake.functions.util import as_col
 from pinglake.schemas import PING_FIELDS, SILVER_FIELDS
 
 DEFAULT_MAX_SPEED = 200
@@ -73,9 +74,10 @@ def rejected_messages(messages: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -
     return parse_pings(messages, keep=own).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*own, "reason")
 
 
-def _dedup_timestamp(ts: Column) -> Column:
-    # All NaN payloads are one value and -0.0 equals 0.0, on batch and on
-    # streaming state alike (the stream compares key bytes).
+def timed_key(timestamp: Column | str) -> Column:
+    """A raw timestamp as a key: all NaN payloads are one value and -0.0 equals 0.0, on
+    batch and on streaming state alike (the stream compares key bytes)."""
+    ts = as_col(timestamp)
     return F.when(F.isnan(ts), F.lit(float("nan"))).otherwise(ts + F.lit(0.0))
 
 
@@ -101,7 +103,7 @@ def clean_pings(
     keyed = (
         with_event_time(bronze)
         .transform(lambda df: plausible_pings(df, max_speed))
-        .withColumn("_dedup_ts", _dedup_timestamp(F.col("timestamp")))
+        .withColumn("_dedup_ts", timed_key("timestamp"))
     )
     if dedup_within is None:
         kept = keyed.dropDuplicates(["vehicle_id", "_dedup_ts"])

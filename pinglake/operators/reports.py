@@ -22,10 +22,10 @@ DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_SALT_BUCKETS = 64
 
 
-def reachable_drivers(users: DataFrame, modulus: int = DEFAULT_MODULUS) -> DataFrame:
-    """The registry rows whose ``user_id`` some driver key can equal."""
+def reachable_drivers(users: DataFrame, modulus: int = DEFAULT_MODULUS, *keep: str) -> DataFrame:
+    """The registry rows whose ``user_id`` some driver key can equal, with the columns ``keep`` besides."""
     low, high = driver_key_range(modulus)
-    return users.where(F.col("user_id").between(low, high)).select("user_id", "name", "address")
+    return users.where(F.col("user_id").between(low, high)).select("user_id", "name", "address", *keep)
 
 
 def join_drivers(
@@ -57,12 +57,15 @@ def join_drivers(
     )
 
 
-def _report_rows(
-    silver: DataFrame, users: DataFrame, modulus: int, broadcast_rows: int
+def with_drivers(
+    pings: DataFrame,
+    users: DataFrame,
+    modulus: int = DEFAULT_MODULUS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    latest = latest_pings(silver)
+    """Report rows: every ping with each registry row of its vehicle's driver."""
     drivers = reachable_drivers(users, modulus)
-    joined = join_drivers(latest, drivers, driver_key("vehicle_id", modulus), broadcast_rows)
+    joined = join_drivers(pings, drivers, driver_key("vehicle_id", modulus), broadcast_rows)
     return joined.select(
         "vehicle_id",
         F.col("name").alias("driver_name"),
@@ -85,7 +88,7 @@ def traffic_report(
     Vehicles may share a driver; vehicles without a number or without a
     matching driver are absent.
     """
-    rows = _report_rows(silver, users, modulus, broadcast_rows)
+    rows = with_drivers(latest_pings(silver), users, modulus, broadcast_rows)
     return rows.orderBy(F.desc_nulls_last("event_time"), F.asc("vehicle_id"))
 
 
@@ -101,7 +104,7 @@ def speeding_report(
     The limit is tested on the latest ping only, after it is chosen: a vehicle
     that sped earlier but not in its latest ping is absent.  Fastest first.
     """
-    rows = _report_rows(silver, users, modulus, broadcast_rows)
+    rows = with_drivers(latest_pings(silver), users, modulus, broadcast_rows)
     return rows.where(F.col("current_speed_kmh") > F.lit(speed_limit)).orderBy(
         F.desc("current_speed_kmh"), F.desc_nulls_last("event_time"), F.asc("vehicle_id")
     )

@@ -222,6 +222,19 @@ def speeding_report_latest_drivers(spark: SparkSession, tables_dir: str) -> Data
     return ops.speeding_report(tables.latest_source(), newest_snapshot(tables.users_extracts()))
 
 
+def speeding_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of speeding in the landed history, with the driver as registered then."""
+    tables = Tables(spark, tables_dir)
+    return ops.speeding_episodes(tables.bronze_pings(), tables.users_extracts())
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's trips, with time span, distance driven and top speed."""
+    return ops.vehicle_trips(Tables(spark, tables_dir).bronze_pings()).select(
+        "vehicle_id", "start_time", "end_time", "pings", "max_speed_kmh", "distance_km"
+    )
+
+
 def violation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows the speeding report has, and whether there are any."""
     return ops.violation_count(speeding_report(spark, tables_dir))
