@@ -8,12 +8,12 @@ from pinglake.schemas import POSITION_FIELDS
 
 
 # Ranks below every real instant: rows without an event time come last.
-_NO_TIME = -(1 << 62)
+NO_TIME = -(1 << 62)
 
 
 def recency(time_col: str = "event_time") -> Column:
     """A never-null ordering key: epoch microseconds, null times below all others."""
-    return F.coalesce(F.unix_micros(time_col), F.lit(_NO_TIME))
+    return F.coalesce(F.unix_micros(time_col), F.lit(NO_TIME))
 
 
 def latest_per_vehicle(silver: DataFrame, columns: tuple[str, ...] = ("speed", "latitude", "longitude")) -> DataFrame:

@@ -17,14 +17,23 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
+from pinglake.operators.pings import clean_pings, parse_pings
 from pinglake.operators.windows import DEFAULT_WATERMARK
-from pinglake.schemas import GOLD, GOLD_FIELDS, SILVER
+from pinglake.plans.tables import Tables
+from pinglake.schemas import GOLD, GOLD_FIELDS, REPORT, SILVER
 from pinglake.session import new_run_dir
 from pinglake.sources.layers import read_layer, stream_layer
 from pinglake.sources.messages import message_file_stream
-from pinglake.streaming.layers import start_bronze_ingest, start_gold_console, start_gold_windows, start_silver_clean
+from pinglake.sources.registry import newest_snapshot
+from pinglake.streaming.layers import (
+    start_bronze_ingest,
+    start_gold_console,
+    start_gold_windows,
+    start_silver_clean,
+    start_speeding_alerts,
+)
 from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
-from pinglake.streaming.positions import current_positions, start_latest_positions
+from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions, start_position_changelog
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions, state_partitions
 
 DEFAULT_DEDUP_BOUND = "1 hour"
@@ -137,6 +146,26 @@ def latest_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_positions(spark, changelog)
 
 
+@_owns_its_streams
+def latest_positions_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position changes that each ingestion batch of bronze brought; returns them all once caught up."""
+    paths = LakePaths(new_run_dir(spark, "positions-changelog"))
+    changelog = f"{paths.root}/gold/positions_changelog"
+    _run(start_position_changelog(_bronze(spark, tables_dir), changelog, paths.checkpoint("positions"), UNTIL_CAUGHT_UP))
+    return position_changelog(spark, changelog)
+
+
+@_owns_its_streams
+def speeding_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ping above the speed limit with its driver in the newest extract; returns the alerts folder."""
+    paths = LakePaths(new_run_dir(spark, "speeding-alerts"))
+    alerts = f"{paths.root}/gold/speeding_alerts"
+    silver = clean_pings(parse_pings(_messages(spark, tables_dir)))
+    drivers = newest_snapshot(Tables(spark, tables_dir).users_extracts())
+    _run(start_speeding_alerts(silver, drivers, alerts, paths.checkpoint("speeding_alerts"), UNTIL_CAUGHT_UP))
+    return read_layer(spark, alerts, REPORT, missing_ok=True)
+
+
 @_owns_its_streams
 def telemetry_live_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three streams running at once until every message has passed; returns the silver folder."""

@@ -6,9 +6,10 @@ from pinglake.streaming.layers import (
     start_gold_console,
     start_gold_windows,
     start_silver_clean,
+    start_speeding_alerts,
 )
 from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
-from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions
+from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions, start_position_changelog
 from pinglake.streaming.sinks import (
     AS_SOON_AS_POSSIBLE,
     FIVE_SECONDS,
@@ -34,6 +35,8 @@ __all__ = [
     "start_gold_console",
     "start_gold_windows",
     "start_latest_positions",
+    "start_position_changelog",
     "start_silver_clean",
+    "start_speeding_alerts",
     "start_telemetry_streams",
 ]

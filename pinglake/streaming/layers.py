@@ -7,10 +7,11 @@ transforms are the batch ones of ``pinglake.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.operators.pings import DEFAULT_MAX_SPEED, clean_pings, parse_pings
+from pinglake.operators.reports import DEFAULT_SPEED_LIMIT, with_drivers
 from pinglake.operators.windows import DEFAULT_WATERMARK, DEFAULT_WINDOW, speed_windows
 from pinglake.streaming.sinks import (
     AS_SOON_AS_POSSIBLE,
@@ -100,6 +101,25 @@ def start_gold_windows(
     return _start_parquet(gold_stream(silver, window, watermark), path, checkpoint, trigger, name)
 
 
+def start_speeding_alerts(
+    silver: DataFrame,
+    users: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = AS_SOON_AS_POSSIBLE,
+    speed_limit: int = DEFAULT_SPEED_LIMIT,
+    name: str | None = "speeding_alerts",
+) -> StreamingQuery:
+    """Append every silver ping above ``speed_limit`` with its driver, as soon as it is cleaned.
+
+    ``silver`` is the stream of the silver folder, or ``clean_pings`` over a stream of
+    bronze rows; either way a ping sent twice alerts once.  ``users`` is one registry
+    snapshot, read when the stream starts: restart on the same checkpoint for a newer one.
+    """
+    alerts = with_drivers(silver.where(F.col("speed") > F.lit(speed_limit)), users)
+    return _start_parquet(alerts, path, checkpoint, trigger, name)
+
+
 def print_batch(batch: DataFrame, batch_id: int, num_rows: int | None = None) -> None:
     """Print the rows of one micro-batch, untruncated: all, or ``num_rows`` if given.
 

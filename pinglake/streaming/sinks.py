@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.session import ROCKSDB_STATE
@@ -97,13 +97,14 @@ def capture_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def last_versions(captured: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def last_versions(captured: DataFrame, keys: list[str], columns: list[str], order: Column | None = None) -> DataFrame:
     """From a capture of changed rows, the newest version of each key.
 
     One hash aggregate with a partial step before the shuffle, so a key changed
-    in many batches ships one row per input partition.  A key has one row per
-    batch, so every column comes from the row of its greatest ``batch_id``.
+    in many batches ships one row per input partition.  ``order`` (``batch_id`` if
+    not given) must tell a key's rows apart, so that every column comes from one row.
     """
+    order = F.col("batch_id") if order is None else order
     values = [c for c in columns if c not in keys]
-    newest = captured.groupBy(*keys).agg(*[F.max_by(c, F.col("batch_id")).alias(c) for c in values])
+    newest = captured.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in values])
     return newest.select(*columns)
