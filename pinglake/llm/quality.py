@@ -113,8 +113,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
     labels = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(1 << 20)) < min(1.0, learn_from / max(1, n)) * (1 << 20)
     chosen = F.broadcast(labels.where(part(F.col("doc_id"), labels.count())).select(F.col("doc_id").alias("of"), "good"))
-    joined = docs.join(chosen, column(doc_id) == F.col("of"), "left").where(F.col("good").isNotNull() | part(column(doc_id).cast("string"), docs.count()))
-    rows = joined.select(column(doc_id).alias("doc_id"), F.coalesce("good", F.lit(-1)).cast("int").alias("good"), column(text).alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
+    slim = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
+    joined = slim.join(chosen, F.col("doc_id") == F.col("of"), "left").where(F.col("good").isNotNull() | part(F.col("doc_id").cast("string"), docs.count()))
+    rows = joined.select("doc_id", F.coalesce("good", F.lit(-1)).cast("int").alias("good"), "text", "tags")
 
     def make():
         def compute(texts: pa.Array, row: pa.StructArray) -> list[pa.Array]:

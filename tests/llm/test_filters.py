@@ -99,6 +99,7 @@ def test_quality_of_unseen_documents(spark):
     junk = lambda n: pick.choice([f"{w.upper()}!! " * 40 for w in WORDS]) + prose(n, 10).replace(" ", " ### ")
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, pick.randrange(20, 90)), "en", pick.choice("ab")) for n in range(600)]
     docs = spark.createDataFrame([*rows, (1000, None, None, None), (1001, "", None, None)], "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({"of": F.lit(1), "good": F.lit(0), "tags": F.lit("x")})  # names the learner uses itself
     labels = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(0, 600, 5)] + [(7, None), (None, 1)], "doc_id long, good int")
     views = quality.learn_quality(docs, labels)
     found = {r.row.doc_id: r.score for r in quality.score_quality(docs, views).collect()}
