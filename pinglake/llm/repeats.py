@@ -15,6 +15,12 @@ consecutive strings that share an anchor.
    a run whose surroundings all occurred earlier is repeated as a whole.
 2. Other runs with the anchor of a different run are compared string by string.
 3. Each document gets its repeated runs back, and loses those bytes.
+
+A passage that very many documents share has anchors that no single task could sort.
+Such anchors are known beforehand from a sample of documents.  Their runs are dealt out by
+surroundings and document, and what does not repeat there is compared string by string
+in a join, which Spark can split within a string too.  The sample decides only where runs
+are compared, never the result.
 """
 
 from __future__ import annotations
@@ -33,8 +39,10 @@ from pinglake.session import land
 LENGTH = 100
 HALF = LENGTH // 2
 SEGMENT = 1 << 20
-#: Runs of one anchor with different surroundings, beyond which its strings are dealt out one by one.
-WIDE = 20_000
+#: Runs of one anchor, about, beyond which it is dealt out; more in corpora of over 40 GB, so that such anchors stay few.
+COMMON = 20_000
+#: Sampled runs that an anchor at that limit has, about.
+SAMPLED = 50
 #: Text that one sorting group stands for, about.
 GROUP_BYTES = 8 << 20
 LAST = (1 << 63) - 1
@@ -114,15 +122,15 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def sort_runs(runs: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The runs that matter, with ``kind``: 0 repeated as a whole, 1 to compare, 2 to compare string by string across the cluster."""
+def sort_runs(runs: dict[str, np.ndarray], common: bool) -> dict[str, np.ndarray]:
+    """The runs that matter, with ``kind``: 0 repeated as a whole, 1 to compare, 2 to compare and of a ``common`` anchor."""
     order = np.lexsort([runs[k] for k in ("start", "copy", "doc", "around", "anchor")])
     runs = {k: v[order] for k, v in runs.items()}
     new_class, new_run = changes(runs["anchor"]), changes(runs["anchor"], runs["around"])
     own = np.cumsum(new_class) - 1
     different = np.bincount(own, new_run)[own] if len(own) else own
-    kind = np.where(~new_run, 0, np.where(different > WIDE, 2, 1))
-    return {k: v[~new_run | (different > 1)] for k, v in (runs | {"kind": kind}).items()}
+    kind = np.where(~new_run, 0, 2 if common else 1)
+    return {k: v[~new_run | common | (different > 1)] for k, v in (runs | {"kind": kind}).items()}
 
 
 def compare_strings(runs: dict[str, np.ndarray], texts: bytes) -> dict[str, np.ndarray]:
@@ -143,6 +151,32 @@ def compare_strings(runs: dict[str, np.ndarray], texts: bytes) -> dict[str, np.n
     return {"doc": runs["doc"][hit], "copy": runs["copy"][hit], "start": first[hit], "end": last[hit] + LENGTH}
 
 
+def common_anchors(placed: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors with over ``limit`` runs, as estimated from a sample of documents, and into how many parts to deal each."""
+    share = min(1.0, SAMPLED / limit)
+    sampled = placed.where(F.pmod(F.xxhash64("doc", "copy"), F.lit(1 << 40)) < share * (1 << 40))
+
+    def run(batches):
+        for batch in batches:
+            for text in batch.column("text").cast(pa.binary()):
+                names, counts = np.unique(find_runs(np.frombuffer(text.as_py(), np.uint8))["anchor"], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], names=["anchor", "n"])
+
+    counts = sampled.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > share * limit).toPandas()
+    names, order = np.unique(found["anchor"].to_numpy(np.int64).view(np.uint64), return_index=True)
+    return names, np.ceil(found["n"].to_numpy(float)[order] / share / limit).astype(np.uint64)
+
+
+def repeated_strings(strings: DataFrame) -> DataFrame:
+    """``doc``, ``copy``, ``start``, ``end`` of the part of each ``run`` whose strings (``left``, ``right``: the names of
+    their halves; ``at``: where they start) occurred earlier."""
+    place = F.struct("doc", "copy", "at")
+    first = strings.groupBy("left", "right").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(first, ["left", "right"]).where(place != F.col("first"))
+    return later.groupBy("doc", "copy", "run").agg(F.min("at").alias("start"), (F.max("at") + LENGTH).alias("end")).drop("run")
+
+
 def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of intervals, as separate ones in order."""
     order = np.argsort(starts, kind="stable")
@@ -151,12 +185,13 @@ def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[new], ends[np.append(np.flatnonzero(new)[1:], len(ends)) - 1]
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """One row per document: ``doc_id``, ``text``, ``spans`` removed ([start, end, ...] in bytes) and the bytes ``kept``.
 
     Earlier means a smaller doc_id, or an earlier start in the same document.  Rows that
     repeat a doc_id follow each other by a hash of their texts, and documents without
-    one come last.  Null texts count as empty.  The documents stay cached for the result;
+    one come last.  Null texts count as empty.  Anchors with over about ``common`` runs are
+    dealt out to many tasks.  The documents stay cached for the result;
     ``spark.catalog.clearCache()`` frees them.
     """
     spark = docs.sparkSession
@@ -166,7 +201,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("tie")) - 1
     placed = placed.repartition(parts, "doc").withColumn("copy", copy).drop("tie").persist(StorageLevel.MEMORY_AND_DISK)
     size = placed.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    groups = np.uint64(max(parts, size // GROUP_BYTES))
+    groups = np.uint64(max(4 * parts, size // GROUP_BYTES))
+    known, dealt = common_anchors(placed, max(common, size // 2_000_000))
+
+    def groups_of(runs: dict[str, np.ndarray]) -> np.ndarray:
+        """The sorting group of each run; those of common anchors have numbers from ``groups`` on."""
+        out = mixed(runs["anchor"]) % groups
+        if len(known):
+            spot = np.minimum(np.searchsorted(known, runs["anchor"]), len(known) - 1)
+            at = np.flatnonzero(known[spot] == runs["anchor"])
+            part = mixed(runs["doc"][at].astype(np.uint64)) % dealt[spot[at]]
+            out[at] = groups + mixed(paired(runs["anchor"][at], runs["around"][at]) + part) % groups
+        return out
 
     def runs_of(batches):
         for batch in batches:
@@ -175,48 +221,64 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 each = [find_runs(np.frombuffer(t, np.uint8)) for t in texts]
                 own = np.repeat(np.arange(len(each)), [len(x["start"]) for x in each])
                 runs = {k: np.concatenate([x[k] for x in each]) for k in each[0]} | {"doc": docs_in[own], "copy": copies[own]}
-                yield from deal(mixed(runs["anchor"]) % groups, runs, RUNS)
+                yield from deal(groups_of(runs), runs, RUNS)
 
     def sort_group(table: pa.Table) -> pa.Table:
-        runs = sort_runs(gathered(table, RUNS))
+        number = table["group"][0].as_py()
+        runs = sort_runs(gathered(table, RUNS), number >= groups)
         end = runs["start"] + runs["ahead"] + LENGTH
-        group = np.full(len(end), table["group"][0].as_py())
+        group = np.full(len(end), number)
         return pa.table({"doc": runs["doc"], "copy": runs["copy"], "start": runs["start"], "end": end, "kind": runs["kind"].astype(np.int32), "group": group})
 
     packed = ", ".join(f"{k} binary" for k in RUNS)
     runs = placed.select("doc", "copy", "text").mapInArrow(runs_of, f"group long, {packed}")
     marks = land(runs.groupBy("group").applyInArrow(sort_group, "doc long, copy int, start long, end long, kind int, group long"), "repeat-runs")
 
+    def runs_in(batches) -> Iterator[tuple[int, int, bytes, dict]]:
+        """Document, copy, text and place of each listed run."""
+        for batch in batches:
+            for doc, copy, text, own in zip(*(batch.column(c) for c in ("doc", "copy")), batch.column("text").cast(pa.binary()), batch.column("runs"), strict=True):
+                data = text.as_py()
+                for run in own.as_py():
+                    if run["copy"] == copy.as_py():
+                        yield doc.as_py(), run["copy"], data[run["start"] : run["end"]], run
+
     def texts_of(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                columns: dict[str, list] = {k: [] for k in ("group", *TEXTS)}
-                texts = []
-                for doc, copy, text, own in zip(*(part.column(c) for c in ("doc", "copy")), part.column("text").cast(pa.binary()), part.column("runs"), strict=True):
-                    data = text.as_py()
-                    for run in own.as_py():
-                        if run["copy"] != copy.as_py():
-                            continue
-                        start, end = run["start"], run["end"]
-                        pieces = [(start, end, run["group"])]
-                        if run["kind"] == 2:
-                            half = half_names(np.frombuffer(data[start:end], np.uint8))
-                            own_groups = mixed(paired(half[:-HALF], half[HALF:])) % groups
-                            pieces = [(start + i, start + i + LENGTH, int(g)) for i, g in enumerate(own_groups)]
-                        for at, to, group in pieces:
-                            for k, v in zip(columns, (group, doc.as_py(), run["copy"], at, to - at - LENGTH), strict=True):
-                                columns[k].append(v)
-                            texts.append(data[at:to])
-                arrays = {k: np.array(v, np.int64) for k, v in columns.items()}
-                yield from deal(arrays["group"], arrays, TEXTS, texts)
+                found = list(runs_in([part]))
+                values = zip(*((run["group"], doc, copy, run["start"], len(text) - LENGTH) for doc, copy, text, run in found), strict=True)
+                arrays = {k: np.array(v, np.int64) for k, v in zip(("group", *TEXTS), values, strict=False)}
+                if found:
+                    yield from deal(arrays["group"], arrays, TEXTS, [text for _, _, text, _ in found])
+
+    def strings_of(batches):
+        names = ["left", "right", "doc", "copy", "run", "at"]
+        for batch in batches:
+            for part in text_slices(batch, "text", SEGMENT):
+                found = []
+                for doc, copy, text, run in runs_in([part]):
+                    half = half_names(np.frombuffer(text, np.uint8)).view(np.int64)
+                    at = run["start"] + np.arange(len(half) - HALF)
+                    found.append([half[:-HALF], half[HALF:], *(np.full(len(at), x) for x in (doc, copy, run["start"])), at])
+                if found:
+                    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "copy" else pa.int64()) for n, c in zip(names, columns, strict=True)], names=names)
+
+    def listed(kind: int) -> DataFrame:
+        """The documents that have runs of a kind, with these."""
+        own = marks.where(F.col("kind") == kind).groupBy("doc").agg(F.collect_list(F.struct("copy", "start", "end", "group")).alias("runs"))
+        return placed.join(own, "doc").select("doc", "copy", "text", "runs")
 
     def compare_group(table: pa.Table) -> pa.Table:
         return pa.table(compare_strings(gathered(table, TEXTS), b"".join(table["texts"].to_pylist())))
 
-    listed = marks.where("kind > 0").groupBy("doc").agg(F.collect_list(F.struct("copy", "start", "end", "kind", "group")).alias("runs"))
     packed = ", ".join(f"{k} binary" for k in TEXTS)
-    texts = placed.join(listed, "doc").select("doc", "copy", "text", "runs").mapInArrow(texts_of, f"group long, {packed}, texts binary")
+    texts = listed(1).mapInArrow(texts_of, f"group long, {packed}, texts binary")
     compared = texts.groupBy("group").applyInArrow(compare_group, "doc long, copy int, start long, end long")
+    if len(known):
+        strings = listed(2).mapInArrow(strings_of, "left long, right long, doc long, copy int, run long, at long")
+        compared = compared.union(repeated_strings(land(strings, "repeat-strings")))
 
     def cut(batches):
         for batch in batches:

@@ -26,8 +26,8 @@ def plain_removal(texts: list[tuple[int, str | None]]) -> dict[int, tuple[list[i
     return out
 
 
-def removal(spark, rows):
-    return {r.doc_id: (list(r.spans), bytes(r.kept)) for r in repeats.remove_repeats(table(spark, rows)).collect()}
+def removal(spark, rows, **options):
+    return {r.doc_id: (list(r.spans), bytes(r.kept)) for r in repeats.remove_repeats(table(spark, rows), **options).collect()}
 
 
 def passages(seed: int) -> list[tuple[int, str]]:
@@ -46,17 +46,18 @@ def passages(seed: int) -> list[tuple[int, str]]:
     return rows
 
 
-@pytest.mark.parametrize("wide", [repeats.WIDE, 1])
+@pytest.mark.parametrize("common", [repeats.COMMON, 10, 1])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_shared_passages(spark, monkeypatch, seed, wide):
-    monkeypatch.setattr(repeats, "WIDE", wide)  # 1: every comparison is dealt out string by string
+def test_shared_passages(spark, seed, common):
+    """With a lower limit, more anchors count as common: some at 10, all that occur twice at 1."""
     rows = passages(seed)
-    assert removal(spark, rows) == plain_removal(rows)
+    assert removal(spark, rows, common=common) == plain_removal(rows)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_odd_rows(spark, common):
     rows = [(n, t) for n, (_, t) in enumerate(odd_texts())]
-    assert removal(spark, rows) == plain_removal(rows)
+    assert removal(spark, rows, common=common) == plain_removal(rows)
 
 
 def test_repeated_ids_and_rows(spark):
