@@ -18,7 +18,8 @@ from pinglake.session import land
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
-RANGE_BITS = 16
+#: Key ranges whose sums one task adds up for a source: 2 to this power.  One range of documents is sorted in a task.
+RANGE_BITS = 12
 SEED = 42
 
 

@@ -19,6 +19,8 @@ from pinglake.session import land
 
 BINS = 4096
 TIE_BITS = 31
+#: Ranges of keys that are numbered one by one in each group: 2 to this power.
+RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ def numbered(df: DataFrame, group: str, key: str, name: str) -> DataFrame:
 
     The counts of the ranges are summed up first, so numbering runs range by range.
     """
-    part = F.shiftright(key, 48)
+    part = F.shiftright(key, 64 - RANGE_BITS)
     ranges = df.groupBy(group, part.alias("range")).count()
     along = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(F.col(group).alias("of"), "range", F.coalesce(F.sum("count").over(along), F.lit(0)).alias("offset"))
