@@ -16,8 +16,8 @@ consecutive strings that share an anchor.
 2. Other runs with the anchor of a different run are compared string by string.
 3. Each document gets its repeated runs back, and loses those bytes.
 
-A passage that very many documents share has anchors that no single task could sort.
-Such anchors are known beforehand from a sample of documents.  Their runs are dealt out by
+A passage that occurs very often has anchors that no single task could sort.
+Such anchors are known beforehand from a sample of the text.  Their runs are dealt out by
 surroundings and document, and what does not repeat there is compared string by string
 in a join, which Spark can split within a string too.  The sample decides only where runs
 are compared, never the result.
@@ -29,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+import pyarrow.compute as pc
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ SEGMENT = 1 << 20
 COMMON = 20_000
 #: Sampled runs that an anchor at that limit has, about.
 SAMPLED = 50
+#: Bytes of text that are sampled together.
+PIECE = 4096
 #: Text that one sorting group stands for, about.
 GROUP_BYTES = 8 << 20
 LAST = (1 << 63) - 1
@@ -152,17 +155,23 @@ def compare_strings(runs: dict[str, np.ndarray], texts: bytes) -> dict[str, np.n
 
 
 def common_anchors(placed: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors with over ``limit`` runs, as estimated from a sample of documents, and into how many parts to deal each."""
+    """Anchors with over ``limit`` runs, as estimated from random pieces of all texts, and into how many parts to deal each."""
     share = min(1.0, SAMPLED / limit)
-    sampled = placed.where(F.pmod(F.xxhash64("doc", "copy"), F.lit(1 << 40)) < share * (1 << 40))
 
     def run(batches):
+        chance = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            for text in batch.column("text").cast(pa.binary()):
-                names, counts = np.unique(find_runs(np.frombuffer(text.as_py(), np.uint8))["anchor"], return_counts=True)
+            texts = batch.column("text").cast(pa.binary())
+            pieces = -(-pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) // PIECE)
+            chosen = np.flatnonzero(chance.random(int(pieces.sum())) < share)
+            own = np.searchsorted(np.cumsum(pieces), chosen, "right")
+            starts = (chosen - (np.cumsum(pieces) - pieces)[own]) * PIECE
+            found = [find_runs(np.frombuffer(texts[i].as_buffer(), np.uint8)[at : at + PIECE + LENGTH - 1])["anchor"] for i, at in zip(own.tolist(), starts.tolist(), strict=True)]
+            if found:
+                names, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], names=["anchor", "n"])
 
-    counts = sampled.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = placed.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") > share * limit).toPandas()
     names, order = np.unique(found["anchor"].to_numpy(np.int64).view(np.uint64), return_index=True)
     return names, np.ceil(found["n"].to_numpy(float)[order] / share / limit).astype(np.uint64)
