@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField
 
 from pinglake.llm.common import add_columns, as_bytes, column
 
-#: Labelled documents, and others, that the classifiers learn from, about.
+#: Labelled documents of each kind (good and bad), and others, that the classifiers learn from, about.
 LEARN_FROM = 6_000
 ROUNDS = 4
 #: Documents that a view labels for the other in each round, and how sure it must be.
@@ -77,17 +77,34 @@ def logits(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each view, its weights and its calibration.  ``labels``: 1, 0, or -1 if unknown.
+def fit_for(odds: float, x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """``fit``, its constant corrected from the share of good rows in ``y`` to log odds of ``odds``."""
+    weights = fit(x, y, ridge)
+    weights[-1] += odds - np.log(np.count_nonzero(y) / np.count_nonzero(y == 0))
+    return weights
+
+
+def set_aside(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled rows to calibrate with, a quarter of each kind, and those to learn from; the only row of a kind is in both."""
+    aside, taught = [], []
+    for kind in (0, 1):
+        rows = np.flatnonzero(labels == kind)
+        aside.append(rows[1::4] if len(rows) > 1 else rows)
+        taught.append(np.setdiff1d(rows, rows[1::4]))
+    return np.sort(np.concatenate(aside)), np.sort(np.concatenate(taught))
+
 
-    Every fourth labelled row is set aside for the calibration.
+def co_train(views: list[np.ndarray], labels: np.ndarray, odds: float, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, its weights and its calibration.
+
+    ``labels``: 1, 0, or -1 if unknown.  ``odds``: the log odds of a good document, which
+    the labelled rows need not have.
     """
-    known = np.flatnonzero(labels >= 0)
-    aside, taught = known[3::4], np.setdiff1d(known, known[3::4])
+    aside, taught = set_aside(labels)
     own = [(taught, labels[taught]) for _ in views]
     free = labels < 0
     frees = [free.copy() for _ in views]
-    weights = [fit(v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
+    weights = [fit_for(odds, v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
     for _ in range(rounds):
         for teacher, pupil in ((0, 1), (1, 0)):
             p = chance(logits(views[teacher], weights[teacher]))
@@ -96,23 +113,29 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS)
             frees[pupil][chosen] = False
             rows, y = own[pupil]
             own[pupil] = np.append(rows, chosen), np.append(y, p[chosen] > 0.5)
-        weights = [fit(v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
-    return [(w, fit(logits(v[aside], w)[:, None], labels[aside], 0.01)) for v, w in zip(views, weights, strict=True)]
+        weights = [fit_for(odds, v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
+    return [(w, fit_for(odds, logits(v[aside], w)[:, None], labels[aside], 0.01)) for v, w in zip(views, weights, strict=True)]
 
 
 def _features(texts: list[bytes], tags: list[list[str | None]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([content(t) for t in texts]), np.array([layout(t, own) for t, own in zip(texts, tags, strict=True)])
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("source", "lang"), doc_id: str = "doc_id", text: str = "text", learn_from: int = LEARN_FROM) -> list | None:
-    """The co-trained views, from ``labels`` (``doc_id``, ``good``: 0 or 1); null unless there are labels of both kinds.
+def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("source", "lang"), doc_id: str = "doc_id", text: str = "text", learn_from: int = LEARN_FROM) -> tuple[list, float] | None:
+    """The co-trained views and the log odds of a good document, from ``labels`` (``doc_id``, ``good``: 0 or 1).
 
-    About ``learn_from`` labelled documents and as many others are chosen by a hash of
-    their ids, and only their features reach the driver.
+    Null unless documents of both kinds are labelled.  About ``learn_from`` labelled
+    documents of each kind (all, if there are fewer) and as many others are chosen by a hash
+    of their ids, and only their features reach the driver.
     """
-    labels = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    ids = docs.select(column(doc_id).alias("of")).distinct()
+    labels = labels.where("good in (0, 1)").groupBy("doc_id").agg(F.min("good").alias("good")).join(ids, F.col("doc_id") == F.col("of"), "left_semi")
+    sizes = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
+        return None
     part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(1 << 20)) < min(1.0, learn_from / max(1, n)) * (1 << 20)
-    chosen = F.broadcast(labels.where(part(F.col("doc_id"), labels.count())).select(F.col("doc_id").alias("of"), "good"))
+    of_kind = F.when(F.col("good") == 1, part(F.col("doc_id"), sizes[1])).otherwise(part(F.col("doc_id"), sizes[0]))
+    chosen = F.broadcast(labels.where(of_kind).select(F.col("doc_id").alias("of"), "good"))
     slim = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
     joined = slim.join(chosen, F.col("doc_id") == F.col("of"), "left").where(F.col("good").isNotNull() | part(F.col("doc_id").cast("string"), docs.count()))
     rows = joined.select("doc_id", F.coalesce("good", F.lit(-1)).cast("int").alias("good"), "text", "tags")
@@ -127,16 +150,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
     found = add_columns(rows, make, [StructField("content", BinaryType()), StructField("layout", BinaryType())], keep=["doc_id", "good", "tags"])
     found = found.select(F.xxhash64("row.doc_id").alias("place"), "row.good", "content", "layout").toPandas().sort_values(["place", "good"])
     good = found["good"].to_numpy()
-    if not {0, 1} <= set(good[good >= 0][3::4]) or not {0, 1} <= set(good[good >= 0][::4]):
-        return None
     views = [np.frombuffer(b"".join(found[v]), "<f4").reshape(len(found), -1).astype(float) for v in ("content", "layout")]
-    return co_train(views, good)
+    odds = float(np.log(sizes[1] / sizes[0]))
+    return co_train(views, good, odds), odds
 
 
-def score_quality(docs: DataFrame, views: list | None, tags: tuple[str, ...] = ("source", "lang"), text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, learnt: tuple[list, float] | None, tags: tuple[str, ...] = ("source", "lang"), text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``row`` (the input columns), ``content_score``, ``layout_score`` and ``score`` (0 to 1) for every row.
 
-    Null and empty texts score 0.  If nothing could be learnt, all others score 1.
+    ``learnt`` comes from ``learn_quality``.  Both views count the odds of a good document,
+    so their sum takes them off once.  Null and empty texts score 0.  If nothing could be
+    learnt, all others score 1.
     """
     names = docs.columns if keep is None else keep
     tagged = docs.select(F.struct(*[column(c).alias(c) for c in names]).alias("own"), column(text).alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
@@ -144,12 +168,13 @@ def score_quality(docs: DataFrame, views: list | None, tags: tuple[str, ...] = (
     def make():
         def compute(texts: pa.Array, row: pa.StructArray) -> list[pa.Array]:
             filled = as_bytes(texts)
-            if views is None:
+            if learnt is None:
                 parts = [np.ones(len(filled))] * 2
                 joint = np.ones(len(filled))
             else:
+                views, odds = learnt
                 found = [logits(logits(x, w)[:, None], c) for x, (w, c) in zip(_features(filled, row.field("tags").to_pylist()), views, strict=True)]
-                parts, joint = [chance(x) for x in found], chance(found[0] + found[1])
+                parts, joint = [chance(x) for x in found], chance(found[0] + found[1] - odds)
             some = np.array([len(t) > 0 for t in filled])
             return [pa.array(np.where(some, x, 0.0)) for x in (*parts, joint)]
 

@@ -108,6 +108,19 @@ def test_quality_of_unseen_documents(spark):
     assert found[1000] == found[1001] == 0
 
 
+@pytest.mark.parametrize("bad", [1, 3, 12])
+def test_few_bad_labels_count(spark, bad):
+    """Prose against made-up junk, of which few documents are labelled."""
+    junk = lambda n: prose(n, 40).upper().replace(" ", "!! ### ")
+    rows = [(n, junk(n) if n < 60 else prose(n, 40 + n % 50)) for n in range(1500)]
+    labels = spark.createDataFrame([(n, int(n >= 60)) for n in [*range(bad), *range(60, 1200)]], "doc_id long, good int")
+    docs = table(spark, rows)
+    learnt = quality.learn_quality(docs, labels, learn_from=400)
+    found = {r.row.doc_id: r.score for r in quality.score_quality(docs, learnt).collect()}
+    assert sum(found[n] < 0.5 for n in range(60)) >= 57
+    assert sum(found[n] >= 0.5 for n in range(60, 1500)) >= 1425
+
+
 def test_quality_without_labels(spark):
     docs = table(spark, odd_texts())
     views = quality.learn_quality(docs, spark.createDataFrame([(5, 1), (6, 1)], "doc_id long, good int"))
