@@ -130,5 +130,11 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text"
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose language can be told; profiles come from their own ``lang`` labels."""
-    return identify(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """The documents, with all their columns, whose language can be told; profiles come from their own ``lang`` labels.
+
+    If no profile could be learnt, only null texts and texts without a letter are dropped.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(column("text").rlike(r"\p{L}"))
+    return identify(docs, profiles).where(F.col("lang_pred") != UNDETERMINED).select("row.*")

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pinglake.llm import decontaminate, hosts, language, quality
 from tests.llm.corpus import WORDS, odd_texts, prose, table
 
@@ -45,6 +46,12 @@ def test_texts_without_letters(spark):
     assert language.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    docs = table(spark, [(1, None), (2, ""), (3, "12 !? 3\n"), (4, "river stone"), (5, "漢字"), (6, "7\n8 é")], lang=None)
+    kept = corpus_pipeline.tell_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4, 5, 6}
+
+
 def test_long_texts_are_counted_whole(monkeypatch):
     letter, text = language.letters(), prose(3, 500) + " É漢 x"
     whole = language.count_grams(text, letter)
