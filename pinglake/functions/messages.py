@@ -19,13 +19,32 @@ _TYPED = {T.StringType(): "variant", T.DoubleType(): "variant"}
 _RAW = "array<struct<" + ",".join(f"{f.name}:{_TYPED.get(f.dataType, f.dataType.simpleString())}" for f in PING.fields) + ">>"
 
 
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """A decoded field if its JSON type fits ``kind``, else null."""
+# Infinities as Spark's reader takes them but neither JSON nor the trackers write them.
+_STRING_VALUE = r'"(?:[^"\\]++|\\.)*+"'
+_FOREIGN_INFINITIES = ("+I", "-INF")
+
+
+def _foreign_numbers(text: Column) -> Column:
+    """Whether ``+INF``, ``-INF`` or ``+Infinity`` stands outside the text's strings."""
+    def found(t: Column) -> Column:
+        return F.contains(t, F.lit(_FOREIGN_INFINITIES[0])) | F.contains(t, F.lit(_FOREIGN_INFINITIES[1]))
+
+    return found(text) & found(F.regexp_replace(text, _STRING_VALUE, ""))
+
+
+def _typed(value: Column, field: T.StructField, text: Column) -> Column:
+    """A decoded field if its JSON type fits the declared one, else null."""
+    kind = field.dataType
     if kind not in _TYPED:
         return value
     own = F.schema_of_variant(value)
-    fits = own == "STRING" if kind == T.StringType() else ~own.isin("STRING", "BOOLEAN")
-    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+    if kind == T.StringType():
+        return F.when(own == "STRING", F.try_variant_get(value, "$", "string"))
+    number = F.when(~own.isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
+    # Variants drop the sign of a decimal zero; the message still has it.
+    plain = F.regexp_replace(text, r":\s*(?:NaN|-?Infinity)", ":null")
+    signed = F.get_json_object(plain, f"$.{field.name}").try_cast("double")
+    return F.when(number == 0, F.coalesce(signed, number)).otherwise(number)
 
 
 def _whole_ping(parsed: Column) -> Column:
@@ -33,7 +52,7 @@ def _whole_ping(parsed: Column) -> Column:
     items = parsed["items"]
     last = F.try_variant_get(F.get(items, F.lit(1))["vehicle_id"], "$", "string")
     ping = F.get(items, F.lit(0))
-    fields = F.struct(*[_typed(ping[f.name], f.dataType).alias(f.name) for f in PING.fields])
+    fields = F.struct(*[_typed(ping[f.name], f, parsed["text"]).alias(f.name) for f in PING.fields])
     return F.when((F.size(items) == 2) & (last == parsed["mark"]), fields)
 
 
@@ -41,8 +60,8 @@ def decode_ping_value(value: Column | str) -> Column:
     """Message bytes to a ``PING`` struct.
 
     A wrongly typed field is null: ``vehicle_id`` must be a JSON string, speed an
-    integral number in 32-bit range, doubles any number or a bare ``NaN`` or
-    ``Infinity``.  The whole struct is null for a tombstone, and for bytes that are not
+    integral number in 32-bit range, doubles any number or a bare ``NaN``, ``Infinity``
+    or ``-Infinity``.  The whole struct is null for a tombstone, and for bytes that are not
     valid UTF-8 or not exactly one JSON object.
 
     Spark's reader ignores what follows a JSON value, so the message is parsed as the
@@ -52,9 +71,9 @@ def decode_ping_value(value: Column | str) -> Column:
     text = as_col(value).cast("string")
     mark = F.hex(F.xxhash64(text))
     array = F.concat(F.lit("["), text, F.lit(',{"vehicle_id":"'), mark, F.lit('"}]'))
-    parsed = F.struct(F.from_json(array, _RAW, _PARSE_OPTIONS).alias("items"), mark.alias("mark"))
+    parsed = F.struct(F.from_json(array, _RAW, _PARSE_OPTIONS).alias("items"), mark.alias("mark"), text.alias("text"))
     # Bound to a lambda's variable, the parser's result is computed once for all fields.
-    return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), _whole_ping), F.lit(0)))
+    return F.when(F.is_valid_utf8(text) & ~_foreign_numbers(text), F.get(F.transform(F.array(parsed), _whole_ping), F.lit(0)))
 
 
 # Spark's JSON writer quotes NaN and the infinities; trackers send them as bare

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from pinglake.operators.pings import clean_pings, parse_pings
 from pinglake.operators.windows import DEFAULT_WATERMARK
 from pinglake.plans.tables import Tables
-from pinglake.schemas import GOLD, GOLD_FIELDS, REPORT, SILVER
+from pinglake.schemas import GOLD, GOLD_FIELDS, MESSAGE, REPORT, SILVER
 from pinglake.session import new_run_dir
 from pinglake.sources.layers import read_layer, stream_layer
-from pinglake.sources.messages import message_file_stream
 from pinglake.sources.registry import newest_snapshot
 from pinglake.streaming.layers import (
     start_bronze_ingest,
@@ -40,13 +39,13 @@ DEFAULT_DEDUP_BOUND = "1 hour"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_file_stream(spark, tables_dir, path_glob="gps_messages.parquet")
+    return Tables(spark, tables_dir).stream("gps_messages", MESSAGE)
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Schema taken from the bronze files already there, as a new stream on an
     # existing layer would.
-    return stream_layer(spark, tables_dir, path_glob="bronze_pings.parquet")
+    return Tables(spark, tables_dir).stream("bronze_pings")
 
 
 def _owns_its_streams(job):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators.pings import clean_pings, plausible_pings, with_event_time
 from pinglake.schemas import BRONZE, MESSAGE, USER_SNAPSHOT, USERS
+from pinglake.sources.layers import stream_table
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -32,6 +33,10 @@ class Tables:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str, schema=None) -> DataFrame:
+        """The table as a stream; without ``schema``, as its files declare it."""
+        return stream_table(self.spark, self.path(name), schema)
+
     def gps_messages(self) -> DataFrame:
         """The topic dump, spread over the cluster's cores when its files give
         fewer scan tasks than that (parsing JSON is the costly step, and one

@@ -51,3 +51,21 @@ def stream_layer(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return reader.parquet(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table as a stream, be it a folder of files or a single one.
+
+    Spark streams folders only, so a single file is picked by name from its folder.
+    """
+    if is_folder(spark, path):
+        return stream_layer(spark, path, schema)
+    folder, name = path.rsplit("/", 1)
+    return stream_layer(spark, folder, schema, path_glob=name)

@@ -29,6 +29,10 @@ CASES = {
     '{"vehicle_id":"V-1","latitude":[1]}': ("V-1", None, None),
     '{"vehicle_id":"V-1","latitude":3}': ("V-1", None, 3.0),
     '{"vehicle_id":"V-1","latitude":-Infinity}': ("V-1", None, float("-inf")),
+    '{"vehicle_id":"V-1","latitude":+INF}': NOTHING,
+    '{"vehicle_id":"V-1","latitude":-INF}': NOTHING,
+    '{"vehicle_id":"V-1","speed":5,"diag":+Infinity}': NOTHING,
+    '{"vehicle_id":"+INF \\"-INF","speed":5}': ('+INF "-INF', 5, None),
     '{"vehicle_id":7,"prev":{"vehicle_id":"V-9"},"speed":1}': (None, 1, None),
     '{"vehicle_id":{"a":"b"},"speed":1}': (None, 1, None),
     '{"vehicle_id":"V-1","speed":"5"}': ("V-1", None, None),
@@ -47,6 +51,13 @@ def test_bare_nan_beside_a_quoted_one(spark):
     assert row.latitude != row.latitude
 
 
+def test_zeros_keep_their_sign(spark):
+    rows = [("V-1", -0.0, 0.0, 5, float("nan")), ("V-2", 0.0, -0.0, 0, -0.0)]
+    pings = spark.createDataFrame(rows, "vehicle_id string, latitude double, longitude double, speed int, timestamp double")
+    back = ops.parse_pings(ops.encode_pings(pings)).orderBy("vehicle_id").collect()
+    assert [[str(v) for v in r[:5]] for r in back] == [[str(v) for v in r] for r in rows]
+
+
 @pytest.mark.parametrize("vehicle, key", [("V-12", 3), ("V-12\n", None), ("V-12\r", None), ("V-12\n ", None), ("V- 12 ", 3)])
 def test_driver_keys_of_line_ends(spark, vehicle, key):
     assert spark.range(1).select(driver_key(F.lit(vehicle))).first()[0] == key

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pinglake import operators as ops
 from pinglake.plans import batch, streams
 from pinglake.schemas import BRONZE, SILVER
+from pinglake.session import new_run_dir
 from pinglake.sources.layers import read_layer, stream_layer
 from pinglake.sources.messages import message_file_stream
 from pinglake.streaming import (
@@ -272,3 +273,24 @@ def test_live_run(spark, scratch):
                 query.stop()
         assert read_layer(spark, paths.bronze).count() == bronze_rows
         assert read_layer(spark, paths.silver).count() == 10
+
+
+@pytest.fixture(scope="module")
+def one_file_and_many(spark, data_root):
+    """The same tables twice: each in one file, and each in a folder of three."""
+    root = new_run_dir(spark, "folder-tables")
+    for name, order in (("gps_messages", "msg_time"), ("bronze_pings", "ingestion_time"), ("users_extracts", "snapshot_date")):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartitionByRange(3, order).write.parquet(f"{root}/{name}.parquet")
+    return f"{data_root}/sf0.001", root
+
+
+@pytest.mark.parametrize(
+    "job", ["bronze_ingest_stream", "silver_clean_stream", "gold_console_stream", "speeding_alerts_stream", "latest_positions_changelog"]
+)
+def test_tables_may_be_folders(spark, one_file_and_many, job):
+    def rows(root):
+        found = getattr(streams, job)(spark, root)
+        return Counter(found.select("vehicle_id", *[c for c in ("event_time", "timestamp", "start") if c in found.columns]).collect())
+
+    one, many = map(rows, one_file_and_many)
+    assert one and {str(k): n for k, n in one.items()} == {str(k): n for k, n in many.items()}
