@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables: each applies one operator to a whole table.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
-``pages`` (page_id, url) and ``labels`` (doc_id, quality, toxic), one Parquet file or
-folder each.
+``pages`` (page_id, url), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id,
+embedding, label), one Parquet file or folder each.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.llm import decontaminate, exact, hosts, language, mixing, quality, repeats, sharding, simhash, tokens
+from pinglake.llm import decontaminate, divergence, exact, hosts, language, mixing, quality, repeats, sharding, simhash, tokens, topk
 from pinglake.llm.common import column, read_table
 from pinglake.session import land, new_run_dir
 
@@ -103,3 +103,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     views = quality.learn_quality(docs.where(~held_out(column("doc_id"))), labels.where(~held_out(column("doc_id"))))
     found = quality.score_quality(docs, views, keep=["doc_id"])
     return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "content_score", "layout_score", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector."""
+    found = topk.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's words differ from those of its language's other sources."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
