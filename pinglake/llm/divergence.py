@@ -8,7 +8,10 @@ multiples.  All arithmetic is in whole numbers: shares are counted in parts of a
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +19,15 @@ from pyspark.sql import functions as F
 from pinglake.llm.common import column, small
 from pinglake.session import land
 
-#: A term is a run of letters: A to Z, a to z and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms: all of ASCII but letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Terms whose counts one vocabulary may hold, on the driver and in every task.
 VOCABULARY = 2_000_000
 MOST_TERMS = (1 << 31) - 1
 PARTS = 1_000_000_000
+#: Terms of sources that are compared in one task.
+BLOCK_ROWS = 500_000
 
 
 def _filled(name: str) -> Column:
@@ -29,11 +35,14 @@ def _filled(name: str) -> Column:
 
 
 def _in_language(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """``lang``, ``source`` and ``words``, each word with its language and a space before it: one
-    vocabulary then keeps the languages apart."""
-    lower = F.translate(_filled(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))
-    return docs.select(_filled(lang).alias("lang"), _filled(source).alias("source"), F.transform(words, lambda w: F.concat(_filled(lang), F.lit(" "), w)).alias("words"))
+    """``lang``, ``source`` and ``words``, each word after its language's code: one vocabulary then
+    keeps the languages apart."""
+    given, code = _filled(text), F.concat(F.hex(_filled(lang)), F.lit("_"))
+    # Spark's own lower case is much faster, and the same where all is ASCII.
+    lower = F.when(F.octet_length(given) == F.length(given), F.lower(given)).otherwise(F.translate(given, UPPER, UPPER.lower()))
+    marked = F.regexp_replace(F.concat(F.lit(" "), lower), F.lit(BETWEEN), F.concat(F.lit(" "), code))
+    words = F.array_remove(F.array_remove(F.split(marked, " "), F.lit("")), code)
+    return docs.select(_filled(lang).alias("lang"), _filled(source).alias("source"), words.alias("words"))
 
 
 def term_counts(worded: DataFrame, min_docs: int) -> DataFrame:
@@ -53,7 +62,7 @@ def term_counts(worded: DataFrame, min_docs: int) -> DataFrame:
         entries = model.transform(docs).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("e"))
         sums = entries.groupBy("lang", "source", F.col("e.place").alias("place")).agg(F.sum("e.n").cast("long").alias("n"))
         names = land(spark.createDataFrame(pd.DataFrame({"place": range(len(model.vocabulary)), "word": model.vocabulary})), "vocabulary")
-        named = sums.join(small(names), "place").select("lang", "source", F.substring_index("word", " ", -1).alias("term"), "n")
+        named = sums.join(small(names), "place").select("lang", "source", F.substring_index("word", "_", -1).alias("term"), "n")
         counts = named if counts is None else counts.union(named)
     return land(counts, "term-counts")
 
@@ -97,30 +106,49 @@ def source_divergence(
 def compared_pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     """The distance of every ordered pair of a language's sources, summed over its whole vocabulary.
 
-    It starts as if neither source had any term, and is then corrected for the terms that
-    the one has, that the other has, and that both have.
+    It starts as if the second source had no term at all, and is then corrected for those it has.
     """
-    p, q, no_p, no_q = (F.col(c) for c in ("p", "q", "no_p", "no_q"))
-    one = groups.select("lang", "source", "terms", F.col("unseen").alias("no_p"))
-    other = groups.select("lang", F.col("source").alias("item"), F.col("unseen").alias("no_q"))
-    neither = one.join(other, "lang").where("source <> item").select("lang", "source", "item", (F.col("terms") * _distance(no_p, no_q)).alias("value"))
-
     # Terms of equal share count alike, and a source has few different shares.
-    alike = shares.groupBy("lang", "source", "unseen", "p").agg(F.count("*").alias("n"))
-    has = alike.withColumnRenamed("unseen", "no_p").join(other, "lang").where("source <> item")
-    first = has.select("lang", "source", "item", (F.col("n") * (_distance(p, no_q) - _distance(no_p, no_q))).alias("value"))
-    has = alike.select("lang", F.col("source").alias("item"), F.col("unseen").alias("no_q"), F.col("p").alias("q"), "n").join(one, "lang").where("source <> item")
-    second = has.select("lang", "source", "item", (F.col("n") * (_distance(no_p, q) - _distance(no_p, no_q))).alias("value"))
-
-    left = shares.withColumnRenamed("unseen", "no_p")
-    right = shares.select("lang", "term", F.col("source").alias("item"), F.col("unseen").alias("no_q"), F.col("p").alias("q"))
-    both = left.join(right, ["lang", "term"]).where("source <> item")
-    fix = _distance(p, q) - _distance(p, no_q) - _distance(no_p, q) + _distance(no_p, no_q)
-    third = both.select("lang", "source", "item", fix.alias("value"))
-    parts = neither.union(first).union(second).union(third).groupBy("lang", "source", "item").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
+    alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    known = alike.groupBy("lang", "source").agg(F.sum("n").alias("known"))
+    lacking = groups.join(known, ["lang", "source"], "left").select("lang", "source", F.col("unseen").alias("p"), (F.col("terms") - F.coalesce("known", F.lit(0))).alias("n"))
+    other = groups.select("lang", F.col("source").alias("item"), F.col("unseen").alias("q"))
+    without = alike.union(lacking).join(other, "lang").where("source <> item").select("lang", "source", "item", (F.col("n") * _distance(F.col("p"), F.col("q"))).alias("value"))
+
+    # Each block of terms gets all sources of its language, as rows without a term.
+    blocks = 1 + shares.count() // BLOCK_ROWS
+    entries = shares.select("lang", "source", "unseen", "p", "term", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"))
+    every = groups.select("lang", "source", "unseen", F.lit(None).cast("long").alias("p"), F.lit(None).cast("string").alias("term"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    corrected = entries.union(every).groupBy("lang", "block").applyInArrow(corrections, "lang string, source string, item string, value long")
+    parts = without.union(corrected).groupBy("lang", "source", "item").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
     return parts.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
 
 
+def corrections(block: pa.Table) -> pa.Table:
+    """For each pair of sources, what the second one's terms in this block add to the distance."""
+    listed = pc.is_null(block.column("term"))
+    sources, entries = block.filter(listed), block.filter(pc.invert(listed)).sort_by("source")
+    names = sources.column("source").combine_chunks()
+    if not len(entries):
+        return block.slice(0, 0).select(["lang", "source", "source", "p"]).rename_columns(["lang", "source", "item", "value"])
+    of = pc.index_in(entries.column("source").combine_chunks(), names).to_numpy()
+    term = entries.column("term").combine_chunks().dictionary_encode().indices.to_numpy()
+    q, no_q = entries.column("p").to_numpy(), entries.column("unseen").to_numpy()
+    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+    left, right, values = [], [], []
+    for source, unseen in enumerate(sources.column("unseen").to_pylist()):
+        shares = np.full(term.max() + 1, unseen)
+        shares[term[of == source]] = q[of == source]
+        p = shares[term]
+        sums = np.add.reduceat((p - q) ** 2 // q - (p - no_q) ** 2 // no_q, starts)
+        others = of[starts] != source
+        left.append(np.full(others.sum(), source))
+        right.append(of[starts][others])
+        values.append(sums[others])
+    left, right = (names.take(pa.array(np.concatenate(places))) for places in (left, right))
+    return pa.table({"lang": [block.column("lang")[0].as_py()] * len(left), "source": left, "item": right, "value": np.concatenate(values)})
+
+
 def ranked(values: DataFrame) -> DataFrame:
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return values.withColumn("rank", F.row_number().over(order))

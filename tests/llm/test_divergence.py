@@ -44,9 +44,10 @@ def corpus() -> list[tuple]:
     return [*rows, (900, None, "fr", "a", "w", 1, "p", "i"), (901, "seul", "fr", "b", "w", 1, "p", "i"), (902, "12 !", "en", "none", "w", 1, "p", "i")]
 
 
-@pytest.mark.parametrize("vocabulary", [divergence.VOCABULARY, 9])
+@pytest.mark.parametrize("vocabulary", [divergence.VOCABULARY, 60])
 def test_divergence(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(divergence, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(divergence, "BLOCK_ROWS", 10 * vocabulary)
     rows = corpus()
     found = divergence.source_divergence(spark.createDataFrame(rows, SCHEMA), top_terms=12).collect()
     wanted = plain(rows, 3, 12)
