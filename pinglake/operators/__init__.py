@@ -12,11 +12,15 @@ from pinglake.operators.fleet import (
     schema_table,
     show_layer,
 )
+from pinglake.operators.heat import heat_map
 from pinglake.operators.late import late_pings
 from pinglake.operators.latest import latest_per_vehicle, latest_pings, latest_positions
+from pinglake.operators.nearby import vehicles_nearby
 from pinglake.operators.pings import clean_pings, encode_pings, parse_pings, plausible_pings, rejected_messages, with_event_time
 from pinglake.operators.reports import speeding_report, traffic_report, violation_count
+from pinglake.operators.routes import trip_flows, trip_routes
 from pinglake.operators.runs import speeding_episodes, vehicle_trips
+from pinglake.operators.speeds import hourly_speeds, speed_percentiles, speeding_subtotals
 from pinglake.operators.windows import closed_speed_windows, speed_windows
 
 __all__ = [
@@ -25,6 +29,8 @@ __all__ = [
     "closed_speed_windows",
     "encode_pings",
     "fleet_kpis",
+    "heat_map",
+    "hourly_speeds",
     "inspect_layer",
     "late_pings",
     "latest_per_vehicle",
@@ -40,11 +46,16 @@ __all__ = [
     "recent_windows",
     "schema_table",
     "show_layer",
+    "speed_percentiles",
     "speed_windows",
     "speeding_episodes",
     "speeding_report",
+    "speeding_subtotals",
     "traffic_report",
+    "trip_flows",
+    "trip_routes",
     "vehicle_trips",
+    "vehicles_nearby",
     "violation_count",
     "with_event_time",
 ]

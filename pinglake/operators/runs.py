@@ -11,71 +11,66 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from pinglake.functions.geo import distance_km, located
 from pinglake.functions.keys import DEFAULT_MODULUS, driver_key
 from pinglake.operators.pings import DEFAULT_MAX_SPEED, plausible_pings, timed_key, with_event_time
 from pinglake.operators.reports import DEFAULT_SPEED_LIMIT, join_drivers, reachable_drivers
 
-EARTH_RADIUS_KM = 6371.0
 TRIP_GAP = 300
 SPEEDING_GAP = 60
 SLICE_SECONDS = 900
 
 
-def slowest_pings(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> DataFrame:
-    """Silver with a fixed survivor, and only pings of a known vehicle and time.
+def survivor_order() -> Column:
+    """The order in which the first of several pings survives: lowest speed, then latitude, then
+    longitude (NaN after all numbers, null last)."""
+    return F.struct("speed", F.isnull("latitude").alias("no_lat"), "latitude", F.isnull("longitude").alias("no_lon"), "longitude")
 
-    Of pings that share vehicle and raw timestamp, the one with the lowest speed, then
-    latitude, then longitude stays (NaN after all numbers, null last).
-    """
-    timed = with_event_time(plausible_pings(bronze, max_speed)).where("vehicle_id IS NOT NULL AND event_time IS NOT NULL")
-    order = F.struct("speed", F.isnull("latitude").alias("no_lat"), "latitude", F.isnull("longitude").alias("no_lon"), "longitude")
-    kept = timed.groupBy("vehicle_id", timed_key("timestamp").alias("timestamp")).agg(F.min(order).alias("p"))
-    return with_event_time(kept.select("vehicle_id", "timestamp", "p.speed", "p.latitude", "p.longitude"))
 
+def settled_pings(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> DataFrame:
+    """Silver with its raw timestamp and a fixed survivor among pings that share vehicle and timestamp."""
+    kept = plausible_pings(bronze, max_speed).groupBy("vehicle_id", timed_key("timestamp").alias("timestamp")).agg(F.min(survivor_order()).alias("p"))
+    return with_event_time(kept.select("vehicle_id", "timestamp", "p.speed", "p.latitude", "p.longitude"))
 
-def distance_km(start: Column, end: Column) -> Column:
-    """Great-circle distance between two (``latitude``, ``longitude``) structs; null if one is."""
-    lat1, lat2 = F.radians(start["latitude"]), F.radians(end["latitude"])
-    half_lat, half_lon = (lat2 - lat1) / 2, F.radians(end["longitude"] - start["longitude"]) / 2
-    chord = F.sin(half_lat) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin(half_lon) ** 2
-    # Rounding can lift the chord above 1; ``least`` would turn a null one into 1.
-    return F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord))) * (2 * EARTH_RADIUS_KM)
 
+def known_pings(bronze: DataFrame) -> DataFrame:
+    """The rows with a vehicle and an event time."""
+    return with_event_time(bronze).where("vehicle_id IS NOT NULL AND event_time IS NOT NULL")
 
-def _located() -> Column:
-    """The ping's position, or null where it cannot be one (NaN exceeds every bound)."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    real = (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ~((lat == 0) & (lon == 0))
-    return F.when(real, F.struct("latitude", "longitude"))
 
+def slowest_pings(bronze: DataFrame, max_speed: int = DEFAULT_MAX_SPEED) -> DataFrame:
+    """``settled_pings`` of a known vehicle and time only."""
+    return settled_pings(known_pings(bronze), max_speed)
 
-def ping_runs(pings: DataFrame, kind: Column, max_gap: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """One row per run of ``pings`` (as ``slowest_pings`` gives them) for which ``kind`` holds.
 
-    Within a run each ping comes at most ``max_gap`` seconds after the one before, and
-    none for which ``kind`` does not hold lies between.  ``distance_km`` joins successive
-    positions and skips pings without a usable one.
-    """
+def sliced_pings(pings: DataFrame, kind: Column, max_gap: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """``pings`` with their ``slice`` of time and the ``piece`` of a run within it, from 1."""
     second = F.unix_seconds("event_time")
-    rows = pings.select("vehicle_id", "timestamp", "speed", second.alias("at"), kind.alias("kind"), _located().alias("place"))
+    rows = pings.select("vehicle_id", "timestamp", "speed", second.alias("at"), kind.alias("kind"), located().alias("place"))
     rows = rows.withColumn("slice", F.floor(F.col("at") / slice_seconds))
-
-    # Pieces: the runs within each slice.
     in_slice = Window.partitionBy("vehicle_id", "slice").orderBy("timestamp")
     before = F.lag(F.struct("at", "kind")).over(in_slice)
     breaks = before.isNull() | (F.col("at") - before["at"] > max_gap) | (F.col("kind") != before["kind"])
-    pieces = rows.withColumn("breaks", breaks.cast("int")).withColumn("piece", F.sum("breaks").over(in_slice))
+    return rows.withColumn("breaks", breaks.cast("int")).withColumn("piece", F.sum("breaks").over(in_slice))
+
+
+def run_pieces(sliced: DataFrame, max_gap: int) -> DataFrame:
+    """The pieces of ``sliced_pings``, numbered by the ``run`` they belong to.
+
+    ``alone`` names a piece that is a whole run by itself; ``run`` counts the others.
+    """
+    in_slice = Window.partitionBy("vehicle_id", "slice").orderBy("timestamp")
     seen = F.when(F.col("place").isNotNull(), F.struct("piece", "place"))
     last_seen = F.last(seen, ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
     leg = F.when(last_seen["piece"] == F.col("piece"), distance_km(last_seen["place"], F.col("place")))
     placed = F.when(F.col("place").isNotNull(), F.col("timestamp"))
-    pieces = pieces.withColumn("leg", leg).groupBy("vehicle_id", "slice", "piece").agg(
+    pieces = sliced.withColumn("leg", leg).groupBy("vehicle_id", "slice", "piece").agg(
         F.first("kind").alias("kind"), F.min("at").alias("start"), F.max("at").alias("end"), F.count(F.lit(1)).alias("pings"),
-        F.max("speed").alias("top"), F.sum("leg").alias("km"),
+        F.max("speed").alias("top"), F.sum("leg").alias("km"), F.count("place").alias("places"),
         F.min_by("place", placed).alias("enter"), F.max_by("place", placed).alias("leave"),
     )
 
-    # Runs: pieces inside a slice are whole and stand alone; those at its ends may go on.
+    # Pieces inside a slice are whole and stand alone; those at its ends may go on.
     last_piece = F.max("piece").over(Window.partitionBy("vehicle_id", "slice"))
     inner = (F.col("piece") > 1) & (F.col("piece") < last_piece)
     pieces = pieces.withColumn("alone", F.when(inner, F.struct("slice", "piece"))).where(F.col("kind") | F.col("alone").isNull())
@@ -90,9 +85,23 @@ def ping_runs(pings: DataFrame, kind: Column, max_gap: int, slice_seconds: int =
     last_left = F.last(left, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     link = F.when(last_left["run"] == F.col("run"), distance_km(last_left["leave"], F.col("enter")))
     km = F.coalesce("km", F.lit(0.0)) + F.coalesce(link, F.lit(0.0))
-    return runs.withColumn("km", km).where("kind").groupBy("vehicle_id", "alone", "run").agg(
+    return runs.withColumn("km", km).where("kind")
+
+
+def ping_runs(pings: DataFrame, kind: Column, max_gap: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row per run of ``pings`` (as ``slowest_pings`` gives them) for which ``kind`` holds.
+
+    Within a run each ping comes at most ``max_gap`` seconds after the one before, and
+    none for which ``kind`` does not hold lies between.  ``distance_km`` joins successive
+    positions and skips pings without a usable one; ``origin`` and ``destination`` are the
+    first and last of the ``places`` usable ones.
+    """
+    placed = F.when(F.col("places") > 0, F.col("slice"))
+    pieces = run_pieces(sliced_pings(pings, kind, max_gap, slice_seconds), max_gap)
+    return pieces.groupBy("vehicle_id", "alone", "run").agg(
         F.timestamp_seconds(F.min("start")).alias("start_time"), F.timestamp_seconds(F.max("end")).alias("end_time"),
         F.sum("pings").alias("pings"), F.max("top").alias("max_speed_kmh"), F.sum("km").alias("distance_km"),
+        F.sum("places").alias("places"), F.min_by("enter", placed).alias("origin"), F.max_by("leave", placed).alias("destination"),
     ).drop("alone", "run")
 
 

@@ -235,6 +235,40 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips go from each area of the city to each other one, how long and how far."""
+    return ops.trip_flows(Tables(spark, tables_dir).bronze_pings())
+
+
+def trip_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip's route with as few positions as show it to within 20 metres."""
+    return ops.trip_routes(Tables(spark, tables_dir).bronze_pings())
+
+
+def heat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic heat map with small cells where many pings are."""
+    return ops.heat_map(Tables(spark, tables_dir).bronze_pings())
+
+
+def vehicles_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of vehicles that are within a kilometre of each other now."""
+    return ops.vehicles_nearby(Tables(spark, tables_dir).bronze_pings())
+
+
+def speed_percentiles(spark: SparkSession, tables_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Typical and high speeds of each vehicle over a span of hours, from stored hourly summaries."""
+    folder = new_run_dir(spark, "hourly-speeds")
+    ops.hourly_speeds(Tables(spark, tables_dir).bronze_pings()).write.partitionBy("day").parquet(folder)
+    stored = "vehicle_id string, hour timestamp, pings long, speeds binary, day date"
+    return ops.speed_percentiles(spark.read.schema(stored).parquet(folder), start, end)
+
+
+def speeding_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeding figures by driver, hour of day and speed band, with every subtotal."""
+    tables = Tables(spark, tables_dir)
+    return ops.speeding_subtotals(tables.bronze_pings(), newest_snapshot(tables.users_extracts()))
+
+
 def violation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows the speeding report has, and whether there are any."""
     return ops.violation_count(speeding_report(spark, tables_dir))

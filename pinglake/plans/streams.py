@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from pinglake.operators.pings import clean_pings, parse_pings
 from pinglake.operators.windows import DEFAULT_WATERMARK
 from pinglake.plans.tables import Tables
-from pinglake.schemas import GOLD, GOLD_FIELDS, MESSAGE, REPORT, SILVER
+from pinglake.schemas import GOLD, GOLD_FIELDS, LANDING, MESSAGE, REPORT, SILVER
 from pinglake.session import new_run_dir
 from pinglake.sources.layers import read_layer, stream_layer
 from pinglake.sources.registry import newest_snapshot
@@ -31,9 +31,12 @@ from pinglake.streaming.layers import (
     start_silver_clean,
     start_speeding_alerts,
 )
+from pinglake.streaming.landings import start_landing_watch
 from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
 from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions, start_position_changelog
+from pinglake.streaming.silences import start_silence_watch, vehicle_silences
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, last_versions, state_partitions
+from pinglake.streaming.stored_keys import read_stored_silver, start_silver_stored_keys
 
 DEFAULT_DEDUP_BOUND = "1 hour"
 
@@ -99,6 +102,33 @@ def silver_clean_stream_bounded_dedup(spark: SparkSession, tables_dir: str) -> D
     return spark.read.parquet(paths.silver)
 
 
+@_owns_its_streams
+def silver_clean_stream_stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver without repeats for all time: recent keys in bounded state, older ones looked up in silver; returns silver."""
+    paths = LakePaths(new_run_dir(spark, "silver-stored-keys"))
+    _run(start_silver_stored_keys(_bronze(spark, tables_dir), paths.silver, paths.checkpoint("silver"), UNTIL_CAUGHT_UP))
+    return read_stored_silver(spark, paths.silver)
+
+
+@_owns_its_streams
+def vehicle_silences_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a vehicle sent no ping for more than ten minutes; returns the silences once caught up."""
+    paths = LakePaths(new_run_dir(spark, "silences"))
+    changelog = f"{paths.root}/gold/silences"
+    _run(start_silence_watch(_bronze(spark, tables_dir), changelog, paths.checkpoint("silences"), UNTIL_CAUGHT_UP))
+    return vehicle_silences(spark, changelog)
+
+
+@_owns_its_streams
+def unlanded_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that did not land in bronze within a minute of reaching the topic; returns the reports."""
+    paths = LakePaths(new_run_dir(spark, "unlanded"))
+    reports = f"{paths.root}/bronze/unlanded"
+    landings = Tables(spark, tables_dir).stream("landing_log", LANDING)
+    _run(start_landing_watch(_messages(spark, tables_dir), landings, reports, paths.checkpoint("unlanded"), UNTIL_CAUGHT_UP))
+    return read_layer(spark, reports, T.StructType(MESSAGE.fields[:3]), missing_ok=True)
+
+
 @_owns_its_streams
 def gold_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream silver into gold, appending each window once closed; returns the gold folder."""

@@ -30,6 +30,15 @@ MESSAGE = T.StructType(
     ]
 )
 
+# One landing of a message in bronze, as the ingest logs it.
+LANDING = T.StructType(
+    [
+        T.StructField("msg_partition", T.LongType(), True),
+        T.StructField("msg_offset", T.LongType(), True),
+        T.StructField("landed_time", T.TimestampType(), True),
+    ]
+)
+
 # Bronze: the parsed ping plus the start time of the micro-batch that landed it.
 BRONZE = T.StructType(PING.fields + [T.StructField("ingestion_time", T.TimestampType(), True)])
 

@@ -22,7 +22,8 @@ from pinglake.streaming.sinks import (
 )
 
 
-def _start_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def start_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet folder, each micro-batch once."""
     check_sink_checkpoint(stream.sparkSession, path, checkpoint)
     writer = (
         stream.writeStream.format("parquet")
@@ -55,7 +56,7 @@ def start_bronze_ingest(
     """
     if parse_tasks:
         messages = messages.repartition(parse_tasks)
-    return _start_parquet(parse_pings(messages), path, checkpoint, trigger, name)
+    return start_parquet(parse_pings(messages), path, checkpoint, trigger, name)
 
 
 def start_silver_clean(
@@ -75,7 +76,7 @@ def start_silver_clean(
     are dropped.
     """
     silver = clean_pings(bronze, max_speed=max_speed, dedup_within=dedup_within)
-    return _start_parquet(silver, path, checkpoint, trigger, name)
+    return start_parquet(silver, path, checkpoint, trigger, name)
 
 
 def gold_stream(silver: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
@@ -98,7 +99,7 @@ def start_gold_windows(
     its end is at most the newest event time seen less ``watermark``.  Pings
     arriving for a window already written are dropped from gold.
     """
-    return _start_parquet(gold_stream(silver, window, watermark), path, checkpoint, trigger, name)
+    return start_parquet(gold_stream(silver, window, watermark), path, checkpoint, trigger, name)
 
 
 def start_speeding_alerts(
@@ -117,7 +118,7 @@ def start_speeding_alerts(
     snapshot, read when the stream starts: restart on the same checkpoint for a newer one.
     """
     alerts = with_drivers(silver.where(F.col("speed") > F.lit(speed_limit)), users)
-    return _start_parquet(alerts, path, checkpoint, trigger, name)
+    return start_parquet(alerts, path, checkpoint, trigger, name)
 
 
 def print_batch(batch: DataFrame, batch_id: int, num_rows: int | None = None) -> None:

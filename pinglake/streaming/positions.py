@@ -23,17 +23,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pinglake.operators.latest import NO_TIME, recency
 from pinglake.operators.pings import plausible_pings, with_event_time
 from pinglake.schemas import POSITION_FIELDS, SILVER
-from pinglake.sources.layers import read_layer
-from pinglake.streaming.sinks import AS_SOON_AS_POSSIBLE, capture_batch, last_versions, start_stream
-
-SNAPSHOT_EVERY = 50
+from pinglake.streaming.changelog import SNAPSHOT_EVERY, Changelog
+from pinglake.streaming.sinks import AS_SOON_AS_POSSIBLE, last_versions
 
 _TYPES = {"lat": "latitude", "lon": "longitude"}
 CHANGE = T.StructType(
     [T.StructField(n, SILVER[_TYPES.get(n, n)].dataType) for n in POSITION_FIELDS]
     + [T.StructField("batch_time", T.TimestampType()), T.StructField("batch_id", T.LongType())]
 )
-SNAPSHOT = T.StructType([*CHANGE.fields, T.StructField("up_to", T.LongType())])
 
 
 def position_changes(silver: DataFrame) -> DataFrame:
@@ -91,21 +88,8 @@ def batch_position_changes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _publish_changes(
-    changes: DataFrame, mode: str, changelog_path: str, checkpoint: str, trigger: dict | None, name: str | None, snapshot_every: int
-) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        capture_batch(batch, batch_id, f"{changelog_path}/changes")
-        if (batch_id + 1) % snapshot_every == 0:
-            folded = newest_changes(batch.sparkSession, changelog_path, before=batch_id)
-            folded.withColumn("up_to", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("up_to").parquet(f"{changelog_path}/snapshots")
-
-    writer = changes.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if name:
-        writer = writer.queryName(name)
-    return start_stream(writer, changes.sparkSession, trigger)
+def _changelog(path: str) -> Changelog:
+    return Changelog(path, CHANGE, ("vehicle_id",), ("batch_id", "batch_time"))
 
 
 def start_latest_positions(
@@ -117,7 +101,7 @@ def start_latest_positions(
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Publish each micro-batch's changed vehicles; fold the changelog into a snapshot every ``snapshot_every`` micro-batches."""
-    return _publish_changes(position_changes(silver), "update", changelog_path, checkpoint, trigger, name, snapshot_every)
+    return _changelog(changelog_path).start(position_changes(silver), "update", checkpoint, trigger, name, snapshot_every)
 
 
 def start_position_changelog(
@@ -132,28 +116,14 @@ def start_position_changelog(
 
     Ingestion batches must arrive in order; one may be spread over several triggers.
     """
-    return _publish_changes(batch_position_changes(bronze), "append", changelog_path, checkpoint, trigger, name, snapshot_every)
-
-
-def newest_changes(spark: SparkSession, changelog_path: str, before: int | None = None) -> DataFrame:
-    """Each vehicle's last change, from the newest snapshot (older than batch ``before`` if given) and the changes after it."""
-    snapshots = read_layer(spark, f"{changelog_path}/snapshots", SNAPSHOT, missing_ok=True)
-    if before is not None:
-        snapshots = snapshots.where(F.col("up_to") < before)
-    newest = snapshots.agg(F.max("up_to")).first()[0]
-    changes = read_layer(spark, f"{changelog_path}/changes", CHANGE, missing_ok=True)
-    if newest is not None:
-        folded = snapshots.where(F.col("up_to") == newest).select(*CHANGE.names)
-        changes = changes.where(F.col("batch_id") > newest).select(*CHANGE.names).union(folded)
-    return last_versions(changes, ["vehicle_id"], CHANGE.names, F.struct("batch_id", "batch_time"))
+    return _changelog(changelog_path).start(batch_position_changes(bronze), "append", checkpoint, trigger, name, snapshot_every)
 
 
 def position_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
     """Every published change: the vehicle, its new position and the time of the batch that brought it."""
-    changes = read_layer(spark, f"{changelog_path}/changes", CHANGE, missing_ok=True)
-    return last_versions(changes, ["vehicle_id", "batch_time"], [*POSITION_FIELDS, "batch_time"])
+    return last_versions(_changelog(changelog_path).changes(spark), ["vehicle_id", "batch_time"], [*POSITION_FIELDS, "batch_time"])
 
 
 def current_positions(spark: SparkSession, changelog_path: str) -> DataFrame:
     """The newest published position of every vehicle."""
-    return newest_changes(spark, changelog_path).select(*POSITION_FIELDS)
+    return _changelog(changelog_path).newest(spark).select(*POSITION_FIELDS)
