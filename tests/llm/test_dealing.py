@@ -74,6 +74,35 @@ def test_any_number_of_shards(spark, shards):
     assert set(found) == set(range(shards)) and max(found.values()) - min(found.values()) < 10
 
 
+@pytest.mark.parametrize("how, shards", [({"shards": 16}, 16), ({"shards": 1000}, 1000), ({"target_bytes": 9000}, None), ({"shards": 64, "target_bytes": 1 << 40}, 64)])
+def test_many_shards(spark, how, shards):
+    rows = [(n, prose(n, 20 + n % 9)) for n in range(6000)]
+    shards = shards or -(-sum(len(t) + 1 for _, t in rows) // 9000)
+    assert shards >= 16
+    sizes = Counter()
+    for r in sharding.shard(table(spark, rows), **how).collect():
+        sizes[r.shard] += len(r.row.text) + 1
+    # Every cut is off by half a document at most.
+    assert set(sizes) == set(range(shards)) and max(sizes.values()) - min(sizes.values()) < 1000
+
+
+def test_tree_equals_plain_medians(spark):
+    """Each cut lies at the weighted median of its part, found by sorting."""
+    rows = [((n * 7919 % 4001, n * n % 997), 1 + n % 13) for n in range(3000)]
+    placed = spark.createDataFrame([(list(p), s) for p, s in rows], "place array<long>, size long")
+    parts = {0: rows}
+    for cuts in sharding.build_tree(placed, 8):
+        for cut in cuts:
+            own = parts[cut.part]
+            below = [r for r in own if r[0][cut.dimension] < cut.at]
+            parts[cut.part], parts[cut.above] = below, [r for r in own if r[0][cut.dimension] >= cut.at]
+            half = sum(s for _, s in own) / 2
+            at_cut = sum(s for p, s in own if p[cut.dimension] in (cut.at, cut.at - 1))
+            assert abs(sum(s for _, s in below) - half) <= at_cut
+    found = placed.select("place", "size", sharding.assign(F.col("place"), sharding.build_tree(placed, 8)).alias("shard")).collect()
+    assert {(tuple(r.place), r["size"]): r.shard for r in found} == {r: shard for shard, own in parts.items() for r in own}
+
+
 def test_shards_of_odd_rows(spark):
     docs = table(spark, odd_texts())
     assert len(sharding.shard(docs, 4).collect()) == len(odd_texts())
