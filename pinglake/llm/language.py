@@ -31,16 +31,22 @@ def letters() -> np.ndarray:
 
 def count_grams(text: str, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three characters (21 bits each, packed) and their counts; empty without letters."""
-    codes, counts = [], []
-    for i in range(0, len(text), PART):
-        points = np.frombuffer(text[max(0, i - 2) : i + PART].lower().encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    codes, counts, text = [], [], text.lower()
+    last = np.array([32])  # up to two characters before the part at hand
+    for i in range(0, len(text) + 1, PART):
+        points = np.frombuffer(text[i : i + PART].encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
         points = np.where(letter[points], points, 32)
-        points = np.concatenate([[32], points, [32]])
-        points = points[np.concatenate([[True], (points[1:] != 32) | (points[:-1] != 32)])]
-        if len(points) < 3:
+        if i + PART > len(text):
+            points = np.append(points, 32)
+        points = points[(points != 32) | (np.append(last[-1], points[:-1]) != 32)]
+        # Every n-gram is counted in the part that holds its end.
+        joined = np.concatenate([last, points])
+        pairs = (joined[:-1] << 21) | joined[1:]
+        triples = (pairs[:-1] << 21) | joined[2:]
+        grams = np.concatenate([points[points != 32], pairs[len(last) - 1 :], triples[max(0, len(last) - 2) :]])
+        last = joined[-2:]
+        if not len(grams):
             continue
-        pairs = (points[:-1] << 21) | points[1:]
-        grams = np.concatenate([points[points != 32], pairs, (pairs[:-1] << 21) | points[2:]])
         grams.sort()
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         codes.append(grams[starts])

@@ -78,10 +78,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.numbered(dealt, "shard", "key", "slot").select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id`` and ``good`` of the pages whose document is labelled; a page's url ends in its document's number."""
+    number = F.regexp_extract(hosts.path_of(column("url")), r"/([0-9]+)[^/0-9]*$", 1)
+    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good")
+    return pages.select("page_id", number.try_cast("long").alias("doc_id")).join(labels.select("doc_id", good), "doc_id").select("page_id", "good")
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages to fetch: by fixed rules, else by the reputation of their hosts.  A page is good if its label says so and it is not toxic."""
-    outcomes = read_table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good"))
-    return hosts.judge_urls(read_table(spark, root, "pages"), outcomes, URL_RULES)
+    """Which pages to fetch: by fixed rules, else by the reputation of their hosts.  A page is good if its document's label says so and it is not toxic."""
+    pages = read_table(spark, root, "pages")
+    return hosts.judge_urls(pages, page_outcomes(pages, read_table(spark, root, "labels")), URL_RULES)
 
 
 def identical_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,11 +52,15 @@ def test_documents_without_language_labels_are_kept(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4, 5, 6}
 
 
-def test_long_texts_are_counted_whole(monkeypatch):
-    letter, text = language.letters(), prose(3, 500) + " É漢 x"
-    whole = language.count_grams(text, letter)
-    monkeypatch.setattr(language, "PART", 1 << 30)
-    assert [x.tolist() for x in language.count_grams(text, letter)] == [x.tolist() for x in whole]
+@pytest.mark.parametrize("part", [1, 2, 3, 17, 512, 1 << 20])
+def test_long_texts_are_counted_whole(monkeypatch, part):
+    letter = language.letters()
+    monkeypatch.setattr(language, "PART", part)
+    for text in (prose(3, 300) + " É漢  x", "a", " a b", "ab  ", " 12 !", "", "ΑΣ ΑΣ"):
+        words = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        plain = Counter(words[i : i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1))
+        plain = {sum(ord(c) << 21 * (len(g) - 1 - i) for i, c in enumerate(g)): n for g, n in plain.items() if g != " "}
+        assert dict(zip(*(x.tolist() for x in language.count_grams(text, letter)), strict=True)) == plain
 
 
 def plain_overlap(text, items):
@@ -164,3 +168,39 @@ def test_reputation_shrinks_to_what_stands_above(spark):
     found = {r.host: r.verdict for r in hosts.judge_urls(pages, outcomes, []).collect()}
     blocked = {h for h, v in found.items() if v == "block"}
     assert blocked == {"bad.site.com", "x.spam.co.uk", "y.spam.co.uk", "z.spam.co.uk", "unknown.spam.co.uk"}
+
+
+def test_registered_domains(spark):
+    """By the runtime's own list, which has rules for one label, several, any label, and exceptions."""
+    known = {
+        "a.b.example.com": ("com", "example.com"), "x.y.gov.au": ("gov.au", "y.gov.au"), "shop.ne.jp": ("ne.jp", "shop.ne.jp"), "co.uk": ("co.uk", "co.uk"), "a.b.c.ck": ("c.ck", "b.c.ck"),
+        "x.www.ck": ("ck", "www.ck"), "a.nosuchsuffix": ("nosuchsuffix", "a.nosuchsuffix"), "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    found = hosts.with_levels(spark.createDataFrame([(h,) for h in known], "host string"), hosts.public_suffixes(spark))
+    assert {r.host: (r.suffix, r.domain) for r in found.collect()} == known
+
+
+def plain_posteriors(pages: list[tuple[str, int]]) -> dict[tuple[str, str], tuple[float, float]]:
+    """Mean and strength of every level's posterior, for hosts of one-label suffixes."""
+    above, out = {"": sum(g for _, g in pages) / len(pages)}, {}
+    for depth, level in enumerate(hosts.LEVELS, 1):
+        counts = defaultdict(list)
+        for host, good in pages:
+            name = ".".join(host.split(".")[-depth:]) if depth < 3 else host
+            counts[name, ".".join(host.split(".")[-depth + 1 :]) if depth > 1 else ""].append(good)
+        rows = [(name, sum(g), len(g), above[up]) for (name, up), g in counts.items()]
+        many = [(g, n, p) for _, g, n, p in rows if n > 1]
+        spread, chance, room = (sum(f(g, n, p) for g, n, p in many) for f in (lambda g, n, p: n * (g / n - p) ** 2, lambda g, n, p: p * (1 - p), lambda g, n, p: p * (1 - p) * (n - 1)))
+        between = (spread - chance) / room
+        strength = min(1000.0, max(2.0, 1 / between - 1)) if between > 0 else 1000.0
+        above = {name: (g + p * strength) / (n + strength) for name, g, n, p in rows}
+        out |= {(level, name): (above[name], n + strength) for name, _, n, _ in rows}
+    return out
+
+
+def test_posteriors(spark):
+    pick = random.Random(4)
+    pages = [(f"{h}.{d}.{s}", int(pick.random() < (ord(h) + ord(d[0])) % 10 / 10)) for s in ("com", "net") for d in ("ab", "cd", "ef") for h in "xyz" for _ in range(pick.randrange(1, 40))]
+    found, overall = hosts.reputations(spark.createDataFrame(pages, "host string, good int"), ["com", "net"])
+    assert overall == pytest.approx(sum(g for _, g in pages) / len(pages))
+    assert {(r.level, r.name): (r["mean"], r.strength) for r in found.collect()} == {k: pytest.approx(v) for k, v in plain_posteriors(pages).items()}
