@@ -17,32 +17,50 @@ from pinglake.llm.sharding import shard
 from pinglake.llm.simhash import keep_one_of_each
 from pinglake.session import land
 
+#: The least number of shards, and the text that one should hold once there are more.
 SHARDS = 8
+SHARD_BYTES = 1 << 30
 
 
 def tell_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language that can be told."""
+    """Drop documents in no language that can be told: null texts and those without a letter.
+
+    Repeated rows are judged alike.  Without any language label only those are dropped.
+    """
     return keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    Null and wordless texts are near duplicates of each other; of repeated rows one stays.
+    """
     return keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark.
+
+    Null texts hold none, and repeated rows are judged alike.  An empty benchmark drops nothing.
+    """
     return remove_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks."""
+    """Take each source's documents as often as its weight asks.
+
+    A null source is one of its own.  Null and empty texts have no words, so they take nothing
+    from a source's share; repeated rows are documents of their own.
+    """
     return mix(docs)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every document its shard; an input column ``shard`` is replaced."""
-    dealt = shard(docs, SHARDS)
+    """Give every document its shard; an input column ``shard`` is replaced.
+
+    Equal texts, nulls among them, share a shard.
+    """
+    dealt = shard(docs, SHARDS, SHARD_BYTES)
     return dealt.select(*[dealt["row"][c].alias(c) for c in docs.columns if c.lower() != "shard"], "shard")
 
 
