@@ -45,7 +45,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how much of them."""
     found = decontaminate.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), keep=["doc_id"])
-    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256", (F.col("n_hit") > 0).alias("contaminated"), "spans")
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256", (F.col("n_hit") > 0).alias("contaminated"), "spans", "matches")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -83,16 +83,34 @@ def items():
     return [(1, prose(1)), (2, prose(2, 40)), (3, "one"), (4, "One, TWO"), (5, None), (6, "..."), (7, prose(2, 40)), (None, prose(4, 12)), (20, " ".join(["na"] * 12)), (10, "çødé 漢字")]
 
 
-def test_overlap_matches_brute_force(spark, items):
+def plain_match(text, item):
+    """The longest run of words that an item shares with a text, its starts in both, by comparing every pair of places."""
+    words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    a, b, best = words_of(item), words_of(text), (0, 0, 0)
+    for i in range(len(a)):
+        for j in range(len(b)):
+            n = 0
+            while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n]:
+                n += 1
+            best = min(best, (-n, j, i))
+    return best[2], best[1], -best[0]
+
+
+@pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 300])
+def test_overlap_matches_brute_force(spark, items, block_bytes):
     rows = [(n, t) for n, (_, t) in enumerate(odd_texts())]
     rows += [(100, f"{prose(50)} {prose(1)[100:400]} {prose(51)}"), (101, prose(2, 40).upper().replace(" ", " -- ")), (102, " ".join(prose(1).split()[:9]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontaminate.find_passages(table(spark, rows), benchmark).collect()
+    found = decontaminate.find_passages(table(spark, rows), benchmark, block_bytes=block_bytes).collect()
+    named = dict(items)
     for r in found:
         want = plain_overlap(r.row.text, items)
         assert (r.n_words, r.n_hit, r["items"]) == want
         assert r.items_sha256 == hashlib.sha256(",".join(want[2]).encode()).hexdigest()
         assert sum(r.spans[1::2]) - sum(r.spans[::2]) == r.n_hit
+        assert {m["item"] for m in r.matches} == set(want[2])
+        for m in r.matches if len(r.row.text or "") < 5000 else []:
+            assert tuple(m)[1:] == plain_match(r.row.text, named[int(m["item"]) if m["item"] else None])
     clean = decontaminate.remove_contaminated(table(spark, rows), benchmark)
     assert clean.columns == table(spark, rows).columns
     assert sorted(r.doc_id for r in clean.collect()) == sorted(r.row.doc_id for r in found if not r.n_hit)
