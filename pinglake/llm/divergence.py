@@ -47,23 +47,26 @@ def _in_language(docs: DataFrame, text: str, lang: str, source: str) -> DataFram
 
 def term_counts(worded: DataFrame, min_docs: int) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n``: how often a source has each term that at least ``min_docs``
-    documents of its language have.  The vocabulary is fitted in as many parts as its size needs."""
+    documents of its language have.
+
+    Document frequencies are counted first, and the vectorizer is fitted to the terms that
+    remain: its own counting is many times slower.  Too many terms for one are dealt to several.
+    """
     spark = worded.sparkSession
-    terms = worded.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    parts = 1 + terms // VOCABULARY
-    # A word of no language keeps the vocabulary from being empty.
-    filler = spark.range(min_docs).select(F.array(F.lit("")).alias("words"))
-    counts = None
+    seen = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    kept = land(seen.where(F.col("count") >= min_docs).select("word"), "vocabulary")
+    parts = 1 + kept.count() // VOCABULARY
+    counts = spark.createDataFrame([], "lang string, source string, term string, n long")
     for part in range(parts):
-        own = F.filter("words", lambda w: F.pmod(F.xxhash64(w), F.lit(parts)) == part) if parts > 1 else F.col("words")
-        docs = worded.select("lang", "source", own.alias("words"))
-        model = CountVectorizer(inputCol="words", outputCol="vector", minDF=min_docs, vocabSize=MOST_TERMS).fit(docs.select("words").union(filler))
+        own = kept.where(F.pmod(F.xxhash64("word"), F.lit(parts)) == part).select(F.array("word").alias("words"))
+        if own.isEmpty():
+            continue
+        model = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=MOST_TERMS).fit(own)
         vector = F.unwrap_udt("vector")
-        entries = model.transform(docs).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("e"))
+        entries = model.transform(worded).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("e"))
         sums = entries.groupBy("lang", "source", F.col("e.place").alias("place")).agg(F.sum("e.n").cast("long").alias("n"))
-        names = land(spark.createDataFrame(pd.DataFrame({"place": range(len(model.vocabulary)), "word": model.vocabulary})), "vocabulary")
-        named = sums.join(small(names), "place").select("lang", "source", F.substring_index("word", "_", -1).alias("term"), "n")
-        counts = named if counts is None else counts.union(named)
+        names = land(spark.createDataFrame(pd.DataFrame({"place": range(len(model.vocabulary)), "word": model.vocabulary})), "places")
+        counts = counts.union(sums.join(small(names), "place").select("lang", "source", F.substring_index("word", "_", -1).alias("term"), "n"))
     return land(counts, "term-counts")
 
 
