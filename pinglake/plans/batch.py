@@ -24,6 +24,7 @@ from pinglake.functions.time import event_time
 from pinglake.plans.tables import Tables
 from pinglake.schemas import BRONZE, GOLD, SILVER, USER_SNAPSHOT
 from pinglake.session import new_run_dir
+from pinglake.sources.erasure import erase_driver as erase
 from pinglake.sources.layers import layer_schema as stored_schema, read_layer
 from pinglake.sources.registry import newest_snapshot, snapshot_history, write_snapshot
 from pinglake.streaming.lake import LakePaths
@@ -195,6 +196,13 @@ def users_snapshot_extract(
     return landed.where(F.col("snapshot_date") == F.lit(day))
 
 
+def erase_driver(spark: SparkSession, tables_dir: str, user_id: int = 3) -> DataFrame:
+    """All four layers rewritten without one driver; returns how many rows went and how many stayed."""
+    tables, root = Tables(spark, tables_dir), new_run_dir(spark, "erasure")
+    layers = {"users": tables.users_extracts(), "bronze": tables.bronze_pings(), "silver": tables.silver(), "gold": speed_windows_closed(spark, tables_dir)}
+    return erase(spark, layers, {name: f"{root}/{name}" for name in layers}, user_id)
+
+
 # --- reports ----------------------------------------------------------------
 
 

@@ -22,6 +22,7 @@ from pinglake.operators.windows import DEFAULT_WATERMARK
 from pinglake.plans.tables import Tables
 from pinglake.schemas import GOLD, GOLD_FIELDS, LANDING, MESSAGE, REPORT, SILVER
 from pinglake.session import new_run_dir
+from pinglake.sources.compaction import compact, read_compacted
 from pinglake.sources.layers import read_layer, stream_layer
 from pinglake.sources.registry import newest_snapshot
 from pinglake.streaming.layers import (
@@ -110,6 +111,16 @@ def silver_clean_stream_stored_keys(spark: SparkSession, tables_dir: str) -> Dat
     return read_stored_silver(spark, paths.silver)
 
 
+@_owns_its_streams
+def silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver stream's files rewritten into few large ones by day; returns the compacted layer."""
+    paths = LakePaths(new_run_dir(spark, "silver-compaction"))
+    land_silver(spark, tables_dir, paths)
+    compacted = f"{paths.root}/silver/compacted"
+    compact(spark, paths.silver, compacted)
+    return read_compacted(spark, paths.silver, compacted)
+
+
 @_owns_its_streams
 def vehicle_silences_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every time a vehicle sent no ping for more than ten minutes; returns the silences once caught up."""
