@@ -1,28 +1,31 @@
 """Document quality by co-training two views: what a text says, and its metadata and layout.
 
-Each view has its own classifier.  In every round each labels the unlabelled documents it
-is most sure of, and the other learns from them.  Labels set aside calibrate both at the
-end, and the score joins the calibrated views.  The classifiers are fitted on bounded
-samples; every document is scored.
+Each view has its own classifier.  In every round both score all unlabelled documents;
+each labels those it is most sure of, and the other learns from them.  Labels set aside
+calibrate both at the end, and the score joins the calibrated views.  Only the rows that the
+classifiers are fitted on are bounded; every document is scored.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField
 
-from pinglake.llm.common import add_columns, as_bytes, column
+from pinglake.llm.common import add_columns, as_bytes, column, text_slices
 
-#: Labelled documents of each kind (good and bad), and others, that the classifiers learn from, about.
+#: Labelled documents of each kind (good and bad) that the classifiers learn from, about.
 LEARN_FROM = 6_000
 ROUNDS = 4
-#: Documents that a view labels for the other in each round, and how sure it must be.
-TEACH = 400
+#: Documents of each kind that a view labels for the other in each round, and how sure it must be.
+TEACH = 200
 SURE = 0.95
 PAIRS, TAGS = 512, 32
 PART = 1 << 20
@@ -94,29 +97,51 @@ def set_aside(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate(aside)), np.sort(np.concatenate(taught))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, odds: float, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray]]:
+#: Finds documents for each view to learn from: given the weights, their features and presumed kinds by pupil.
+Exchange = Callable[[list[np.ndarray]], list[tuple[np.ndarray, np.ndarray]]]
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, odds: float, exchange: Exchange, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each view, its weights and its calibration.
 
-    ``labels``: 1, 0, or -1 if unknown.  ``odds``: the log odds of a good document, which
-    the labelled rows need not have.
+    ``labels``: 1 or 0.  ``odds``: the log odds of a good document, which the labelled rows
+    need not have.
     """
     aside, taught = set_aside(labels)
-    own = [(taught, labels[taught]) for _ in views]
-    free = labels < 0
-    frees = [free.copy() for _ in views]
-    weights = [fit_for(odds, v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
+    own = [(view[taught], labels[taught]) for view in views]
+    weights = [fit_for(odds, x, y) for x, y in own]
     for _ in range(rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = chance(logits(views[teacher], weights[teacher]))
-            sure = np.flatnonzero(frees[pupil] & (np.maximum(p, 1 - p) >= SURE))
-            chosen = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:TEACH]
-            frees[pupil][chosen] = False
-            rows, y = own[pupil]
-            own[pupil] = np.append(rows, chosen), np.append(y, p[chosen] > 0.5)
-        weights = [fit_for(odds, v[rows], y) for v, (rows, y) in zip(views, own, strict=True)]
+        own = [(np.vstack([x, more]), np.append(y, kinds)) for (x, y), (more, kinds) in zip(own, exchange(weights), strict=True)]
+        weights = [fit_for(odds, x, y) for x, y in own]
     return [(w, fit_for(odds, logits(v[aside], w)[:, None], labels[aside], 0.01)) for v, w in zip(views, weights, strict=True)]
 
 
+def most_sure(docs: DataFrame, weights: list[np.ndarray], known: list[set[int]]) -> DataFrame:
+    """The documents that each view can label best for the other, which does not know them yet.
+
+    Each task passes on its best few, so only those are compared in the end.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], list[tuple[float, int, bytes]]] = {}
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                features = _features(as_bytes(part.column("text")), part.column("tags").to_pylist())
+                places = part.column("place").to_pylist()
+                for pupil in (0, 1):
+                    p = chance(logits(features[1 - pupil], weights[1 - pupil]))
+                    for i in np.flatnonzero(np.maximum(p, 1 - p) >= SURE).tolist():
+                        if places[i] not in known[pupil]:
+                            best.setdefault((pupil, int(p[i] > 0.5)), []).append((abs(p[i] - 0.5), places[i], features[pupil][i].astype("<f4").tobytes()))
+                best = {key: heapq.nlargest(TEACH, own) for key, own in best.items()}
+        rows = [(pupil, good, *row) for (pupil, good), own in best.items() for row in own]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.binary()), strict=True)], names=["pupil", "good", "sure", "place", "features"])
+
+    found = docs.mapInArrow(run, "pupil int, good int, sure double, place long, features binary")
+    order = Window.partitionBy("pupil", "good").orderBy(F.desc("sure"), F.desc("place"), "features")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEACH)
+
+
 def _features(texts: list[bytes], tags: list[list[str | None]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([content(t) for t in texts]), np.array([layout(t, own) for t, own in zip(texts, tags, strict=True)])
 
@@ -125,20 +150,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
     """The co-trained views and the log odds of a good document, from ``labels`` (``doc_id``, ``good``: 0 or 1).
 
     Null unless documents of both kinds are labelled.  About ``learn_from`` labelled
-    documents of each kind (all, if there are fewer) and as many others are chosen by a hash
-    of their ids, and only their features reach the driver.
+    documents of each kind (all, if there are fewer) are chosen by a hash of their ids.  Only
+    their features reach the driver, and those of the documents that the views label.
     """
     ids = docs.select(column(doc_id).alias("of")).distinct()
     labels = labels.where("good in (0, 1)").groupBy("doc_id").agg(F.min("good").alias("good")).join(ids, F.col("doc_id") == F.col("of"), "left_semi")
     sizes = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
-    part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(1 << 20)) < min(1.0, learn_from / max(1, n)) * (1 << 20)
-    of_kind = F.when(F.col("good") == 1, part(F.col("doc_id"), sizes[1])).otherwise(part(F.col("doc_id"), sizes[0]))
-    chosen = F.broadcast(labels.where(of_kind).select(F.col("doc_id").alias("of"), "good"))
-    slim = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
-    joined = slim.join(chosen, F.col("doc_id") == F.col("of"), "left").where(F.col("good").isNotNull() | part(F.col("doc_id").cast("string"), docs.count()))
-    rows = joined.select("doc_id", F.coalesce("good", F.lit(-1)).cast("int").alias("good"), "text", "tags")
+    part = lambda n: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < min(1.0, learn_from / n) * (1 << 20)
+    chosen = F.broadcast(labels.where(F.when(F.col("good") == 1, part(sizes[1])).otherwise(part(sizes[0]))).select(F.col("doc_id").alias("of"), "good"))
+    slim = docs.select(column(doc_id).alias("doc_id"), column(text).cast("string").alias("text"), F.array(*[column(t).cast("string") for t in tags]).alias("tags"))
+    rows = slim.join(chosen, F.col("doc_id") == F.col("of")).select("doc_id", F.col("good").cast("int").alias("good"), "text", "tags")
 
     def make():
         def compute(texts: pa.Array, row: pa.StructArray) -> list[pa.Array]:
@@ -149,10 +172,27 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
 
     found = add_columns(rows, make, [StructField("content", BinaryType()), StructField("layout", BinaryType())], keep=["doc_id", "good", "tags"])
     found = found.select(F.xxhash64("row.doc_id").alias("place"), "row.good", "content", "layout").toPandas().sort_values(["place", "good"])
-    good = found["good"].to_numpy()
-    views = [np.frombuffer(b"".join(found[v]), "<f4").reshape(len(found), -1).astype(float) for v in ("content", "layout")]
+    views = [unpacked(found[v]) for v in ("content", "layout")]
     odds = float(np.log(sizes[1] / sizes[0]))
-    return co_train(views, good, odds), odds
+
+    unlabelled = slim.where("text <> ''").join(labels.select(F.col("doc_id").alias("of")), F.col("doc_id") == F.col("of"), "left_anti")
+    unlabelled = unlabelled.select(F.xxhash64("doc_id").alias("place"), "text", "tags")
+    known: list[set[int]] = [set(), set()]
+
+    def exchange(weights: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        new = most_sure(unlabelled, weights, known).toPandas()
+        lessons = []
+        for pupil, view in enumerate(views):
+            own = new[new["pupil"] == pupil].sort_values(["good", "rank"])
+            known[pupil].update(own["place"].tolist())
+            lessons.append((unpacked(own["features"]).reshape(-1, view.shape[1]), own["good"].to_numpy()))
+        return lessons
+
+    return co_train(views, found["good"].to_numpy(), odds, exchange), odds
+
+
+def unpacked(features: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(features), "<f4").reshape(len(features), -1 if len(features) else 0).astype(float)
 
 
 def score_quality(docs: DataFrame, learnt: tuple[list, float] | None, tags: tuple[str, ...] = ("source", "lang"), text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,24 @@ def test_few_bad_labels_count(spark, bad):
     assert sum(found[n] >= 0.5 for n in range(60, 1500)) >= 1425
 
 
+def test_views_pick_from_all_documents(spark, monkeypatch):
+    """The surest documents of each kind, wherever they are, but none that the pupil knows."""
+    monkeypatch.setattr(quality, "TEACH", 5)
+    texts = [prose(n, 10 + n % 50) if n % 9 else prose(n, 12).upper() + "!" * (n % 40) for n in range(400)]
+    docs = spark.createDataFrame([(n, t, ["a", None]) for n, t in enumerate(texts)], "place long, text string, tags array<string>").repartition(7)
+    features = quality._features([t.encode() for t in texts], [["a", None]] * len(texts))
+    weights = [quality.fit(x, np.array([float(t != t.upper()) for t in texts])) for x in features]
+    known = [{9, 18}, {0, 1, 2}]
+    wanted = set()
+    for pupil in (0, 1):
+        p = quality.chance(quality.logits(features[1 - pupil], weights[1 - pupil]))
+        for good in (0, 1):
+            sure = [(abs(p[n] - 0.5), n) for n in range(len(texts)) if max(p[n], 1 - p[n]) >= quality.SURE and (p[n] > 0.5) == good and n not in known[pupil]]
+            wanted |= {(pupil, good, n) for _, n in sorted(sure, reverse=True)[:5]}
+    found = quality.most_sure(docs, weights, known).collect()
+    assert len(wanted) == 20 and {(r.pupil, r.good, r.place) for r in found} == wanted
+
+
 def test_quality_without_labels(spark):
     docs = table(spark, odd_texts())
     views = quality.learn_quality(docs, spark.createDataFrame([(5, 1), (6, 1)], "doc_id long, good int"))
