@@ -91,7 +91,7 @@ def source_divergence(
     common there.  Null texts, languages and sources count as empty ones, repeated rows as
     documents of their own.  Sources without terms are compared too; an empty table gives no rows.
     """
-    worded = land(_in_language(docs, text, lang, source), "worded-documents")
+    worded = _in_language(docs, text, lang, source)  # splitting twice is cheaper than storing the words
     counts = term_counts(worded, min_docs)
     common = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
