@@ -1,6 +1,6 @@
 """Document quality by co-training two views: what a text says, and its metadata and layout.
 
-Each view has its own classifier.  In every round both score all unlabelled documents;
+Each view has its own classifier.  In every round both score all documents outside the labelled sample;
 each labels those it is most sure of, and the other learns from them.  Labels set aside
 calibrate both at the end, and the score joins the calibrated views.  Only the rows that the
 classifiers are fitted on are bounded; every document is scored.
@@ -150,8 +150,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
     """The co-trained views and the log odds of a good document, from ``labels`` (``doc_id``, ``good``: 0 or 1).
 
     Null unless documents of both kinds are labelled.  About ``learn_from`` labelled
-    documents of each kind (all, if there are fewer) are chosen by a hash of their ids.  Only
-    their features reach the driver, and those of the documents that the views label.
+    documents of each kind (all, if there are fewer) are chosen by a hash of their ids; the
+    views may label any other.  Only the features of the chosen and of the documents that the
+    views label reach the driver.
     """
     ids = docs.select(column(doc_id).alias("of")).distinct()
     labels = labels.where("good in (0, 1)").groupBy("doc_id").agg(F.min("good").alias("good")).join(ids, F.col("doc_id") == F.col("of"), "left_semi")
@@ -175,12 +176,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, tags: tuple[str, ...] = ("
     views = [unpacked(found[v]) for v in ("content", "layout")]
     odds = float(np.log(sizes[1] / sizes[0]))
 
-    unlabelled = slim.where("text <> ''").join(labels.select(F.col("doc_id").alias("of")), F.col("doc_id") == F.col("of"), "left_anti")
-    unlabelled = unlabelled.select(F.xxhash64("doc_id").alias("place"), "text", "tags")
-    known: list[set[int]] = [set(), set()]
+    others = slim.where("text <> ''").select(F.xxhash64("doc_id").alias("place"), "text", "tags")
+    known = [set(found["place"].tolist()) for _ in views]
 
     def exchange(weights: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-        new = most_sure(unlabelled, weights, known).toPandas()
+        new = most_sure(others, weights, known).toPandas()
         lessons = []
         for pupil, view in enumerate(views):
             own = new[new["pupil"] == pupil].sort_values(["good", "rank"])
