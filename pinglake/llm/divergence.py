@@ -9,7 +9,6 @@ multiples.  All arithmetic is in whole numbers: shares are counted in parts of a
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
@@ -23,7 +22,7 @@ from pinglake.session import land
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Terms whose counts one vocabulary may hold, on the driver and in every task.
-VOCABULARY = 2_000_000
+VOCABULARY = 1_000_000
 MOST_TERMS = (1 << 31) - 1
 PARTS = 1_000_000_000
 #: Terms of sources that are compared in one task.
@@ -65,7 +64,8 @@ def term_counts(worded: DataFrame, min_docs: int) -> DataFrame:
         vector = F.unwrap_udt("vector")
         entries = model.transform(worded).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("e"))
         sums = entries.groupBy("lang", "source", F.col("e.place").alias("place")).agg(F.sum("e.n").cast("long").alias("n"))
-        names = land(spark.createDataFrame(pd.DataFrame({"place": range(len(model.vocabulary)), "word": model.vocabulary})), "places")
+        # A term's place in the vocabulary is that of its own vector's only entry.
+        names = land(model.transform(own).select(vector["indices"][0].alias("place"), F.col("words")[0].alias("word")), "places")
         counts = counts.union(sums.join(small(names), "place").select("lang", "source", F.substring_index("word", "_", -1).alias("term"), "n"))
     return land(counts, "term-counts")
 
