@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pinglake.functions.geo import located
 from pinglake.operators.runs import settled_pings
 from pinglake.operators.sizes import small
-from pinglake.session import land
+from pinglake.session import bounded_tasks, land
 
 MAX_PINGS = 500
 MAX_LEVEL = 30
@@ -32,14 +32,7 @@ def _above(line: str, levels: Column) -> Column:
     return F.call_function("shiftright", F.col(line), levels).alias(line)
 
 
-def heat_map(bronze: DataFrame, max_pings: int = MAX_PINGS, max_level: int = MAX_LEVEL) -> DataFrame:
-    """Quadtree cells with the number of silver ``pings`` and their mean speed.
-
-    The whole map is level 0.  A cell with more than ``max_pings`` is replaced by its
-    quarters, down to ``max_level``.  Cells without pings, and pings without a usable
-    position, give no row.  Each pass counts a few levels at once and goes on with the
-    pings of the cells that are still too full.
-    """
+def _cells(bronze: DataFrame, max_pings: int, max_level: int) -> list[DataFrame]:
     settled = settled_pings(bronze).withColumn("place", located()).where("place IS NOT NULL")
     lines = [_grid_line(F.col(at), *AXES[axis], max_level).alias(axis) for axis, at in (("y", "latitude"), ("x", "longitude"))]
     rest, found, first = land(settled.select(*lines, "speed"), "heat-pings"), [], 0
@@ -60,5 +53,18 @@ def heat_map(bronze: DataFrame, max_pings: int = MAX_PINGS, max_level: int = MAX
         up = {f"up_{a}": F.shiftright(a, max_level - last) for a in AXES}
         rest = land(rest.withColumns(up).join(small(deeper), list(up), "left_semi").select("y", "x", "speed"), "heat-pings")
         first = last + 1
+    return found
+
+
+def heat_map(bronze: DataFrame, max_pings: int = MAX_PINGS, max_level: int = MAX_LEVEL) -> DataFrame:
+    """Quadtree cells with the number of silver ``pings`` and their mean speed.
+
+    The whole map is level 0.  A cell with more than ``max_pings`` is replaced by its
+    quarters, down to ``max_level``.  Cells without pings, and pings without a usable
+    position, give no row.  Each pass counts a few levels at once and goes on with the
+    pings of the cells that are still too full.
+    """
+    with bounded_tasks(bronze):
+        found = _cells(bronze, max_pings, max_level)
     edges = [(F.col(a) * F.lit(width) / F.pow(F.lit(2.0), "level") + low).alias(name) for name, (a, (low, width)) in zip(("south", "west"), AXES.items(), strict=True)]
     return reduce(DataFrame.union, found).select("level", *edges, "pings", (F.col("speed") / F.col("pings")).alias("avg_speed"))

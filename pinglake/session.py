@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,10 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Rows that one task of a large shuffle is meant to hold, and bytes of files that it reads.
+TASK_ROWS = 1_000_000
+TASK_BYTES = 32 << 20
+
 _made: list[str] = []
 
 
@@ -101,6 +107,31 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bounded_tasks(df: DataFrame, task_rows: int = TASK_ROWS) -> Iterator[None]:
+    """Inside the block, jobs over ``df`` get more tasks as it grows, not larger ones.
+
+    A task sorts its whole share in memory before it groups it.  The session's own settings
+    hold where they give smaller tasks, and are restored afterwards.
+    """
+    conf, tasks = df.sparkSession.conf, 1 + df.count() // task_rows
+    own, settings = conf.getAll, {}
+    if tasks > int(conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(tasks)
+    if tasks > 1 and "spark.sql.files.maxPartitionBytes" not in own:
+        settings["spark.sql.files.maxPartitionBytes"] = str(TASK_BYTES)
+    for key, value in settings.items():
+        conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            if key in own:
+                conf.set(key, own[key])
+            else:
+                conf.unset(key)
+
+
 def remove_run_dirs(spark: SparkSession) -> int:
     """Delete the run folders this process made, and return their number.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from pinglake.session import new_run_dir, shared_dir
+from pinglake.session import bounded_tasks, new_run_dir, shared_dir
 
 
 def test_session_settings(spark):
@@ -53,3 +53,13 @@ def test_stream_state_follows_the_session(spark, sf001):
             assert chosen == (int(before) if key in other.conf.getAll else spark.sparkContext.defaultParallelism)
     finally:
         spark.conf.set(key, before)
+
+
+def test_large_tables_get_more_tasks(spark):
+    shuffle, split = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(shuffle), spark.conf.get(split)
+    with bounded_tasks(spark.range(1000), task_rows=10):
+        assert spark.conf.get(shuffle) == "101" and spark.conf.get(split) == str(32 << 20)
+    assert (spark.conf.get(shuffle), spark.conf.get(split)) == before
+    with bounded_tasks(spark.range(1000)):
+        assert (spark.conf.get(shuffle), spark.conf.get(split)) == before
