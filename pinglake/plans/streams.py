@@ -32,7 +32,7 @@ from pinglake.streaming.layers import (
     start_silver_clean,
     start_speeding_alerts,
 )
-from pinglake.streaming.landings import start_landing_watch
+from pinglake.streaming.landings import REPORTED, start_landing_watch
 from pinglake.streaming.lake import LakePaths, run_telemetry_streams, start_telemetry_streams
 from pinglake.streaming.positions import current_positions, position_changelog, start_latest_positions, start_position_changelog
 from pinglake.streaming.silences import start_silence_watch, vehicle_silences
@@ -137,7 +137,7 @@ def unlanded_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = f"{paths.root}/bronze/unlanded"
     landings = Tables(spark, tables_dir).stream("landing_log", LANDING)
     _run(start_landing_watch(_messages(spark, tables_dir), landings, reports, paths.checkpoint("unlanded"), UNTIL_CAUGHT_UP))
-    return read_layer(spark, reports, T.StructType(MESSAGE.fields[:3]), missing_ok=True)
+    return read_layer(spark, reports, REPORTED, missing_ok=True).select(*REPORTED.names)
 
 
 @_owns_its_streams

@@ -30,9 +30,9 @@ def _entries(spark: SparkSession, path: str) -> int:
     return len(fs.listStatus(folder)) if fs.exists(folder) else 0
 
 
-def check_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
-    """Refuse a file sink with a commit log when its checkpoint has no offsets."""
-    if _entries(spark, f"{sink_path}/_spark_metadata") and not _entries(spark, f"{checkpoint}/offsets"):
+def check_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str, log: str = "/_spark_metadata") -> None:
+    """Refuse a sink that has entries in its ``log`` folder when its checkpoint has no offsets."""
+    if _entries(spark, f"{sink_path}{log}") and not _entries(spark, f"{checkpoint}/offsets"):
         raise SinkCheckpointMismatch(
             f"{sink_path} already holds a stream's output but {checkpoint} is a new checkpoint; "
             "resume with the original checkpoint or write to a new folder"

@@ -122,3 +122,15 @@ def test_no_reports_without_both_streams(spark, scratch, data_root, empty):
         rows = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
         (rows.limit(0) if name == empty else rows).write.parquet(f"{scratch}/{name}.parquet")
     assert streams.unlanded_messages_stream(spark, scratch).count() == 0
+
+
+def test_the_landing_watch_keeps_no_state_of_matched_messages(spark, scratch):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    spark.createDataFrame([(0, n, at + dt.timedelta(seconds=n), None) for n in range(500)], MESSAGE).write.parquet(f"{scratch}/sent")
+    spark.createDataFrame([(0, n, at + dt.timedelta(seconds=n)) for n in range(500)], LANDING).write.parquet(f"{scratch}/landed")
+    both = (stream_layer(spark, f"{scratch}/{name}", schema) for name, schema in (("sent", MESSAGE), ("landed", LANDING)))
+    query = start_landing_watch(*both, f"{scratch}/reports", f"{scratch}/check", UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    # What waits: the newest landing, and the row of the newest times.
+    assert spark.read.parquet(f"{scratch}/check/waiting/0").count() == 2
