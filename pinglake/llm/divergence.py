@@ -1,29 +1,29 @@
 """How the words of each source differ from those of the other sources of its language.
 
-Documents become exact sparse count vectors over their language's vocabulary; vectors are
-summed by source, and every pair of sources is compared from the words that occur.  Words
-that one or both of a pair lack have the same smoothed share each, so they enter as
-multiples.  All arithmetic is in whole numbers: shares are counted in parts of a billion.
+Each document becomes the exact counts of its words.  They are summed by source, the words that
+enough documents of the language have are kept, and every pair of sources is compared from the
+words that occur.  Words that one or both of a pair lack have the same smoothed share each, so
+they enter as multiples.  All arithmetic is in whole numbers: shares are counted in parts of a
+billion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.common import column, small
+from pinglake.llm.common import column, small, text_slices
 from pinglake.session import land
 
-#: What stands between terms: all of ASCII but letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Terms whose counts one vocabulary may hold, on the driver and in every task.
-VOCABULARY = 1_000_000
-MOST_TERMS = (1 << 31) - 1
+#: What each byte of a text becomes: ASCII letters are lower-cased, the rest of ASCII stands between terms.
+FOLDED = np.frombuffer(bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)), np.uint8)
+#: Terms, repeats included, that a task counts at once.
+VOCABULARY = 8_000_000
 PARTS = 1_000_000_000
 #: Terms of sources that are compared in one task.
 BLOCK_ROWS = 500_000
@@ -33,41 +33,48 @@ def _filled(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
-def _in_language(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """``lang``, ``source`` and ``words``, each word after its language's code: one vocabulary then
-    keeps the languages apart."""
-    given, code = _filled(text), F.concat(F.hex(_filled(lang)), F.lit("_"))
-    # Spark's own lower case is much faster, and the same where all is ASCII.
-    lower = F.when(F.octet_length(given) == F.length(given), F.lower(given)).otherwise(F.translate(given, UPPER, UPPER.lower()))
-    marked = F.regexp_replace(F.concat(F.lit(" "), lower), F.lit(BETWEEN), F.concat(F.lit(" "), code))
-    words = F.array_remove(F.array_remove(F.split(marked, " "), F.lit("")), code)
-    return docs.select(_filled(lang).alias("lang"), _filled(source).alias("source"), words.alias("words"))
+def split_terms(texts: pa.StringArray) -> pa.ListArray:
+    """The terms of each text, in order; some may be empty."""
+    _, ends, data = texts.buffers()
+    if data is None:
+        return pc.ascii_split_whitespace(texts)
+    ends = np.frombuffer(ends, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    folded = FOLDED[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]]
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(folded)))
+
+
+def count_terms(docs: pa.RecordBatch) -> pa.Table:
+    """``lang``, ``source``, ``term``, ``docs``, ``n``: documents that have the term, and how often they do."""
+    split = split_terms(docs.column("text"))
+    words, doc = pc.list_flatten(split), pc.list_parent_indices(split)
+    there = pc.not_equal(words, "")
+    terms = words.filter(there).dictionary_encode()
+    by_doc = pa.table({"doc": doc.filter(there), "term": terms.indices}).group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
+    names = {name: docs.column(name).dictionary_encode() for name in ("lang", "source")}
+    places = {name: pc.take(own.indices, by_doc["doc"]) for name, own in names.items()} | {"term": by_doc["term"]}
+    sums = pa.table({**places, "n": by_doc["count_all"]}).group_by(list(places), use_threads=False).aggregate([("n", "count"), ("n", "sum")])
+    found = {name: pc.take(own.dictionary, sums[name]) for name, own in (names | {"term": terms}).items()}
+    return pa.table({**found, "docs": sums["n_count"], "n": sums["n_sum"]})
 
 
-def term_counts(worded: DataFrame, min_docs: int) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n``: how often a source has each term that at least ``min_docs``
-    documents of its language have.
+def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``lang``, ``term``, ``n``, ``sources``: each term that at least ``min_docs`` documents of its language
+    have, how often it occurs there, and a list of each ``source`` that has it with its own ``n``.
 
-    Document frequencies are counted first, and the vectorizer is fitted to the terms that
-    remain: its own counting is many times slower.  Too many terms for one are dealt to several.
+    The vocabulary stays dealt out over the tasks, by term, however large it is.
     """
-    spark = worded.sparkSession
-    seen = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    kept = land(seen.where(F.col("count") >= min_docs).select("word"), "vocabulary")
-    parts = 1 + kept.count() // VOCABULARY
-    counts = spark.createDataFrame([], "lang string, source string, term string, n long")
-    for part in range(parts):
-        own = kept.where(F.pmod(F.xxhash64("word"), F.lit(parts)) == part).select(F.array("word").alias("words"))
-        if own.isEmpty():
-            continue
-        model = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=MOST_TERMS).fit(own)
-        vector = F.unwrap_udt("vector")
-        entries = model.transform(worded).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("e"))
-        sums = entries.groupBy("lang", "source", F.col("e.place").alias("place")).agg(F.sum("e.n").cast("long").alias("n"))
-        # A term's place in the vocabulary is that of its own vector's only entry.
-        names = land(model.transform(own).select(vector["indices"][0].alias("place"), F.col("words")[0].alias("word")), "places")
-        counts = counts.union(sums.join(small(names), "place").select("lang", "source", F.substring_index("word", "_", -1).alias("term"), "n"))
-    return land(counts, "term-counts")
+    limit = 2 * VOCABULARY  # bytes: a term has one at least, and one before the next
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", limit):
+                yield from count_terms(part).to_batches()
+
+    counted = docs.mapInArrow(run, "lang string, source string, term string, docs long, n long")
+    # Both sums work on this one shuffle.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    terms = by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+    return land(terms.where(F.col("docs") >= min_docs).drop("docs"), "term-counts")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -91,18 +98,17 @@ def source_divergence(
     common there.  Null texts, languages and sources count as empty ones, repeated rows as
     documents of their own.  Sources without terms are compared too; an empty table gives no rows.
     """
-    worded = _in_language(docs, text, lang, source)  # splitting twice is cheaper than storing the words
-    counts = term_counts(worded, min_docs)
-    common = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
+    docs = docs.select(_filled(lang).alias("lang"), _filled(source).alias("source"), _filled(text).alias("text"))
+    terms = term_counts(docs, min_docs)
+    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("common"))
+    counts = terms.select("lang", "term", F.col("n").alias("in_lang"), F.inline("sources"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = worded.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs.drop("total"), "lang", "left").fillna(0)
+    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0)
     groups = land(groups.withColumn("unseen", _share(F.lit(0), F.col("total"), F.col("terms"))), "source-totals")
-    shares = counts.join(small(groups), ["lang", "source"]).select("lang", "source", "term", "unseen", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"))
-    shares = land(shares, "term-shares")
+    p, q = _share(F.col("n"), F.col("total"), F.col("terms")), _share(F.col("in_lang"), F.col("common"), F.col("terms"))
+    shares = land(counts.join(small(groups), ["lang", "source"]).select("lang", "source", "term", "unseen", p.alias("p"), q.alias("q")), "term-shares")
 
-    own = shares.join(common.join(langs, "lang").select("lang", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("q")), ["lang", "term"])
-    own = own.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
+    own = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
     return ranked(own).where(F.col("rank") <= top_terms).union(ranked(compared_pairs(groups, shares)))
 
 

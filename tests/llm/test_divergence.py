@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from pinglake.llm import divergence
@@ -57,3 +58,11 @@ def test_divergence(spark, monkeypatch, vocabulary):
 
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_terms_are_counted_in_the_task_that_holds_the_texts():
+    texts = ["left out", "Ab-aB ÄB\tab", "", " ab 1x2y", "ab"]
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "source": ["a", "a", "a", "a", "b"], "text": texts})
+    found = {(r["source"], r["term"]): (r["docs"], r["n"]) for r in divergence.count_terms(rows.slice(1)).to_pylist()}
+    assert found == {("a", "ab"): (1, 3), ("a", "Äb"): (1, 1), ("a", " ab"): (1, 1), ("a", "x"): (1, 1), ("a", "y"): (1, 1), ("b", "ab"): (1, 1)}
+    assert divergence.count_terms(rows.slice(2, 1)).num_rows == 0
