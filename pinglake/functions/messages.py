@@ -56,6 +56,21 @@ def _whole_ping(parsed: Column) -> Column:
     return F.when((F.size(items) == 2) & (last == parsed["mark"]), fields)
 
 
+# An object of plain values whose ping fields all hold what they should.  Zeros are left out, as
+# are escapes, bare NaN and nested values: such messages need the typed reader.
+# A group holds each ping field, text after its opening quote, and one more the object's end.
+_SPACE = r"[ \t\n\r]*+"
+_PLAIN_TEXT = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_NUMBER = r"-?(?=[0-9.]*[1-9])(?:0|[1-9][0-9]{0,16}+)(?:\.[0-9]{1,17}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
+_PLAIN_VALUES = {T.StringType(): f'({_PLAIN_TEXT[:-1]})"', T.DoubleType(): f"({_PLAIN_NUMBER})", T.IntegerType(): "(-?(?:0|[1-9][0-9]{0,8}+))"}
+_OWN_FIELDS = [f'"{f.name}"{_SPACE}:{_SPACE}{_PLAIN_VALUES[f.dataType]}' for f in PING.fields]
+_OTHER_FIELD = f'(?!"(?:{"|".join(PING_FIELDS)})"){_PLAIN_TEXT}{_SPACE}:{_SPACE}(?:{_PLAIN_TEXT}|{_PLAIN_NUMBER})'
+_PLAIN_FIELD = f"{_SPACE}(?:{'|'.join([*_OWN_FIELDS, _OTHER_FIELD])}){_SPACE}"
+_PLAIN_PING = rf'\A{_SPACE}\{{(?:{_PLAIN_FIELD}(?:,(?={_SPACE}")|(?=\}})))++(\}}){_SPACE}\z'
+_BREAK = "\x01"  # plain text has no control characters
+_IN_ORDER = _BREAK.join(f"${n + 1}" for n in range(len(PING_FIELDS) + 1))
+
+
 def decode_ping_value(value: Column | str) -> Column:
     """Message bytes to a ``PING`` struct.
 
@@ -64,16 +79,37 @@ def decode_ping_value(value: Column | str) -> Column:
     or ``-Infinity``.  The whole struct is null for a tombstone, and for bytes that are not
     valid UTF-8 or not exactly one JSON object.
 
+    Most messages are plain: one regular expression checks them and finds their fields.  The
+    others go through the typed reader, which gives the same but takes many times longer.
+    """
+    text = as_col(value).cast("string")
+    return F.when(F.is_valid_utf8(text), F.coalesce(_decode_plain(text), _decode_typed(text)))
+
+
+def _decode_plain(text: Column) -> Column:
+    """The ping of a plain message; null for any other."""
+    def ping(found: Column) -> Column:
+        # A field that the message lacks is empty.
+        values = [F.when(found[n] != "", F.substring(found[n], 2, (1 << 31) - 1) if f.dataType == T.StringType() else found[n].try_cast(f.dataType)) for n, f in enumerate(PING.fields)]
+        return F.when(found[len(values)] != "", F.struct(*[v.alias(n) for v, n in zip(values, PING_FIELDS)]))
+
+    # Any other text matches as a whole, without the group of the object's end.
+    found = F.split(F.regexp_replace(text, rf"{_PLAIN_PING}|\A(?s:.*+)\z", _IN_ORDER), _BREAK)
+    return F.get(F.transform(F.array(found), ping), F.lit(0))
+
+
+def _decode_typed(text: Column) -> Column:
+    """The ping of any valid text, each field checked by its JSON type.
+
     Spark's reader ignores what follows a JSON value, so the message is parsed as the
     first element of an array that ends in a mark of its own: only a message that is
     one value leaves the mark in second place.
     """
-    text = as_col(value).cast("string")
     mark = F.hex(F.xxhash64(text))
     array = F.concat(F.lit("["), text, F.lit(',{"vehicle_id":"'), mark, F.lit('"}]'))
     parsed = F.struct(F.from_json(array, _RAW, _PARSE_OPTIONS).alias("items"), mark.alias("mark"), text.alias("text"))
     # Bound to a lambda's variable, the parser's result is computed once for all fields.
-    return F.when(F.is_valid_utf8(text) & ~_foreign_numbers(text), F.get(F.transform(F.array(parsed), _whole_ping), F.lit(0)))
+    return F.when(~_foreign_numbers(text), F.get(F.transform(F.array(parsed), _whole_ping), F.lit(0)))
 
 
 # Spark's JSON writer quotes NaN and the infinities; trackers send them as bare

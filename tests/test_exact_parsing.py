@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinglake import operators as ops
+from pinglake.functions import messages
 from pinglake.functions.keys import driver_key
 from pinglake.sources.registry import snapshot_history
 
@@ -79,3 +80,29 @@ def test_registry_history(spark):
     df = spark.createDataFrame(rows, "user_id long, name string, address string, created_at timestamp_ntz, snapshot_date date")
     found = {(r.user_id, r.address, r.valid_from.day, r.valid_to and r.valid_to.day) for r in snapshot_history(df).collect()}
     assert found == {(1, "x", 1, 3), (1, "y", 3, 5), (1, "x", 5, None), (2, None, 1, 3), (2, None, 5, 6)}
+
+
+# Made-up messages, and whether they are plain: nothing in them needs the typed reader.
+PLAIN = {
+    '{"vehicle_id": "V-1", "latitude": 47.35, "longitude": -0.12, "speed": 0, "timestamp": 1.7178E9}': True,
+    ' {"speed":7,"heading":56,"note":"é {,}","timestamp":1717804808.217018,"vehicle_id":""}\n': True,
+    '{"speed":1,"speed":2,"latitude":12345678901234567}': True,
+    '{"latitude":5,"latitude":-0.0}': False,
+    '{"vehicle_id":"a\\"b","speed":5}': False,
+    '{"speed":2147483648,"latitude":1.5}': False,
+    '{"speed":05}': False,
+    '{"speed":5,}': False,
+    '{"speed":5}x': False,
+    '{"latitude":"1.5"}': False,
+    '{"latitude":NaN}': False,
+}
+
+
+def test_plain_messages_are_read_as_the_typed_reader_reads_them(spark):
+    text = F.col("text")
+    rows = spark.createDataFrame(list(PLAIN.items()), "text string, plain boolean").select(
+        "*", messages._decode_plain(text).isNotNull().alias("found"),
+        messages.decode_ping_value(text).cast("string").alias("ping"), messages._decode_typed(text).cast("string").alias("typed"),
+    ).collect()
+    assert [r.text for r in rows if r.found != r.plain] == []
+    assert [r.text for r in rows if r.ping != r.typed] == []
