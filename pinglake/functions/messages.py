speeding_alerts_stream: fields of plain messages are read by compiled code

Symptom: Reading GPS messages took 17 CPU seconds for 2.3 million messages, nearly half of what the alerts job used.
Evidence: Stack samples showed the fields being converted inside a lambda function, which Spark interprets row by row, and the pattern that finds them scanning spaces and digits twice.
Fix: The texts of a message's fields are now a column of their own, so that Spark compiles what reads them; the pattern reads each character once. Every job that parses messages gains. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 874 -> 730 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4786 -> 3797 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 256 -> 201 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 878 -> 724 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,17 +61,18 @@ def _whole_ping(parsed: Column) -> Column:
 # A group holds each ping field, text after its opening quote, and one more the object's end.
 _SPACE = r"[ \t\n\r]*+"
 _PLAIN_TEXT = r'"[^"\\\x00-\x1F]*+"'
-_PLAIN_NUMBER = r"-?(?=[0-9.]*[1-9])(?:0|[1-9][0-9]{0,16}+)(?:\.[0-9]{1,17}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
+_PLAIN_NUMBER = r"-?(?=[0.]*+[1-9])(?:0|[1-9][0-9]{0,16}+)(?:\.[0-9]{1,17}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
 _PLAIN_VALUES = {T.StringType(): f'({_PLAIN_TEXT[:-1]})"', T.DoubleType(): f"({_PLAIN_NUMBER})", T.IntegerType(): "(-?(?:0|[1-9][0-9]{0,8}+))"}
 _OWN_FIELDS = [f'"{f.name}"{_SPACE}:{_SPACE}{_PLAIN_VALUES[f.dataType]}' for f in PING.fields]
 _OTHER_FIELD = f'(?!"(?:{"|".join(PING_FIELDS)})"){_PLAIN_TEXT}{_SPACE}:{_SPACE}(?:{_PLAIN_TEXT}|{_PLAIN_NUMBER})'
-_PLAIN_FIELD = f"{_SPACE}(?:{'|'.join([*_OWN_FIELDS, _OTHER_FIELD])}){_SPACE}"
-_PLAIN_PING = rf'\A{_SPACE}\{{(?:{_PLAIN_FIELD}(?:,(?={_SPACE}")|(?=\}})))++(\}}){_SPACE}\z'
+# A field follows the opening brace, which only the first can, or a comma.
+_PLAIN_FIELD = rf"(?:,|\A{_SPACE}\{{){_SPACE}(?:{'|'.join([*_OWN_FIELDS, _OTHER_FIELD])}){_SPACE}"
+_PLAIN_PING = rf"\A(?!,)(?:{_PLAIN_FIELD})++(\}}){_SPACE}\z"
 _BREAK = "\x01"  # plain text has no control characters
 _IN_ORDER = _BREAK.join(f"${n + 1}" for n in range(len(PING_FIELDS) + 1))
 
 
-def decode_ping_value(value: Column | str) -> Column:
+def decode_ping_value(value: Column | str, fields: Column | str | None = None) -> Column:
     """Message bytes to a ``PING`` struct.
 
     A wrongly typed field is null: ``vehicle_id`` must be a JSON string, speed an
@@ -81,21 +82,30 @@ def decode_ping_value(value: Column | str) -> Column:
 
     Most messages are plain: one regular expression checks them and finds their fields.  The
     others go through the typed reader, which gives the same but takes many times longer.
+    ``fields`` is a column that already holds ``plain_fields(value)``; Spark then compiles
+    what reads them, which it cannot do within one expression.
     """
     text = as_col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.coalesce(_decode_plain(text), _decode_typed(text)))
+    plain = _decode_plain(text) if fields is None else _plain_ping(as_col(fields))
+    return F.when(F.is_valid_utf8(text), F.coalesce(plain, _decode_typed(text)))
+
+
+def plain_fields(value: Column | str) -> Column:
+    """The texts of a plain message's ping fields, and last its closing brace, which is empty for any other message."""
+    # Any other text matches as a whole, without the group of the object's end.
+    return F.split(F.regexp_replace(as_col(value).cast("string"), rf"{_PLAIN_PING}|\A(?s:.*+)\z", _IN_ORDER), _BREAK)
+
+
+def _plain_ping(found: Column) -> Column:
+    """The ping whose ``plain_fields`` were found; null if the message is not plain."""
+    # A field that the message lacks is empty.
+    values = [F.when(found[n] != "", F.substring(found[n], 2, (1 << 31) - 1) if f.dataType == T.StringType() else found[n].try_cast(f.dataType)) for n, f in enumerate(PING.fields)]
+    return F.when(found[len(values)] != "", F.struct(*[v.alias(n) for v, n in zip(values, PING_FIELDS)]))
 
 
 def _decode_plain(text: Column) -> Column:
     """The ping of a plain message; null for any other."""
-    def ping(found: Column) -> Column:
-        # A field that the message lacks is empty.
-        values = [F.when(found[n] != "", F.substring(found[n], 2, (1 << 31) - 1) if f.dataType == T.StringType() else found[n].try_cast(f.dataType)) for n, f in enumerate(PING.fields)]
-        return F.when(found[len(values)] != "", F.struct(*[v.alias(n) for v, n in zip(values, PING_FIELDS)]))
-
-    # Any other text matches as a whole, without the group of the object's end.
-    found = F.split(F.regexp_replace(text, rf"{_PLAIN_PING}|\A(?s:.*+)\z", _IN_ORDER), _BREAK)
-    return F.get(F.transform(F.array(found), ping), F.lit(0))
+    return F.get(F.transform(F.array(plain_fields(text)), _plain_ping), F.lit(0))
 
 
 def _decode_typed(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pinglake.functions.messages import decode_ping_value, encode_ping_value
+from pinglake.functions.messages import decode_ping_value, encode_ping_value, plain_fields
 from pinglake.functions.time import event_time
 from pinglake.functions.util import as_col
 from pinglake.schemas import PING_FIELDS, SILVER_FIELDS
@@ -35,10 +35,11 @@ def parse_pings(
     # struct gives a row of nulls).  The JSON parser then runs once per
     # message, and filters on ping fields (the silver speed filter) stay above
     # the parse instead of being pushed below it with the parser inlined.
-    return messages.select(
-        F.inline(F.array(decode_ping_value(F.col("value")))),
-        stamp.cast("timestamp").alias("ingestion_time"),
-        *keep,
+    # The steps before it are columns of their own, so that Spark compiles them.
+    return (
+        messages.withColumn("_fields", plain_fields("value"))
+        .withColumn("_ping", decode_ping_value("value", "_fields"))
+        .select(F.inline(F.array("_ping")), stamp.cast("timestamp").alias("ingestion_time"), *keep)
     )
 
 

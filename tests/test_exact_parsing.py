@@ -92,6 +92,13 @@ PLAIN = {
     '{"speed":2147483648,"latitude":1.5}': False,
     '{"speed":05}': False,
     '{"speed":5,}': False,
+    '{,"speed":5}': False,
+    ',"speed":5}': False,
+    ' ,{"speed":5}': False,
+    '{"speed":5{"latitude":1.5}': False,
+    '{ "latitude" : 0.05 , "timestamp" : 100 } ': True,
+    '{"latitude":0.00}': False,
+    '{}': False,
     '{"speed":5}x': False,
     '{"latitude":"1.5"}': False,
     '{"latitude":NaN}': False,

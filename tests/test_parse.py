@@ -127,6 +127,19 @@ def test_parser_runs_once_per_message(spark, sf001):
     assert plan.index("Filter (isnotnull(speed") < plan.index("Generate inline")  # the filter runs after the parse
 
 
+def test_plain_fields_are_found_once_and_read_by_compiled_code(spark, sf001):
+    plan = batch.parse_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(regexp_replace(") == 1
+    assert "transform(array(split(" not in plan  # Spark does not compile lambda functions
+
+
+def test_source_columns_are_kept_beside_odd_messages(spark):
+    rows = [(1, None), (1, b""), (2, b'{"speed":5}'), (2, b'{"speed":5}'), (None, b"\xff")]
+    df = spark.createDataFrame(rows, "n int, value binary")
+    parsed = ops.parse_pings(df, keep=("value", "n")).collect()
+    assert [(r.n, r.value, r.speed) for r in parsed] == [(n, v, 5 if n == 2 else None) for n, v in rows]
+
+
 json_values = st.one_of(
     st.none(),
     st.booleans(),
