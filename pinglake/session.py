speeding_alerts_stream: each ping is looked up once in the stream's state

Symptom: Dropping repeated pings took 23 CPU seconds for 2.3 million messages, more than reading them.
Evidence: The state store looked each new ping up twice: once to see whether it is a repeat, and again when writing it, only to keep a count of the stored rows.
Fix: The alerts stream no longer keeps that count (numRowsTotal in its progress) unless the session sets it. Alerts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 874 -> 730 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4786 -> 3797 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 256 -> 201 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 878 -> 724 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,6 +32,10 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: For a stream that looks each key up before it writes it: no second look-up, which only keeps
+#: the ``numRowsTotal`` of its progress.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 #: Rows that one task of a large shuffle is meant to hold, and bytes of files that it reads.
 TASK_ROWS = 1_000_000
 TASK_BYTES = 32 << 20

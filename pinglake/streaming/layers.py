@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pinglake.operators.pings import DEFAULT_MAX_SPEED, clean_pings, parse_pings
 from pinglake.operators.reports import DEFAULT_SPEED_LIMIT, with_drivers
 from pinglake.operators.windows import DEFAULT_WATERMARK, DEFAULT_WINDOW, speed_windows
+from pinglake.session import UNCOUNTED_STATE
 from pinglake.streaming.sinks import (
     AS_SOON_AS_POSSIBLE,
     FIVE_SECONDS,
@@ -22,7 +23,9 @@ from pinglake.streaming.sinks import (
 )
 
 
-def start_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def start_parquet(
+    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str | None, settings: dict[str, str] | None = None
+) -> StreamingQuery:
     """Append a stream to a Parquet folder, each micro-batch once."""
     check_sink_checkpoint(stream.sparkSession, path, checkpoint)
     writer = (
@@ -33,7 +36,7 @@ def start_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     )
     if name:
         writer = writer.queryName(name)
-    return start_stream(writer, stream.sparkSession, trigger)
+    return start_stream(writer, stream.sparkSession, trigger, settings)
 
 
 def start_bronze_ingest(
@@ -116,9 +119,10 @@ def start_speeding_alerts(
     ``silver`` is the stream of the silver folder, or ``clean_pings`` over a stream of
     bronze rows; either way a ping sent twice alerts once.  ``users`` is one registry
     snapshot, read when the stream starts: restart on the same checkpoint for a newer one.
+    The stream's progress does not count the pings it remembers (``numRowsTotal``).
     """
     alerts = with_drivers(silver.where(F.col("speed") > F.lit(speed_limit)), users)
-    return start_parquet(alerts, path, checkpoint, trigger, name)
+    return start_parquet(alerts, path, checkpoint, trigger, name, UNCOUNTED_STATE)
 
 
 def print_batch(batch: DataFrame, batch_id: int, num_rows: int | None = None) -> None:

@@ -73,12 +73,15 @@ def state_partitions(spark: SparkSession) -> Iterator[int]:
         yield int(spark.conf.get(key))
 
 
-def start_stream(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+def start_stream(
+    writer: DataStreamWriter, spark: SparkSession, trigger: dict | None, settings: dict[str, str] | None = None
+) -> StreamingQuery:
     """Start a stream with a trigger given as keyword arguments of ``DataStreamWriter.trigger``.
 
-    Its state is kept in RocksDB unless the session names another state store.
+    Its state is kept in RocksDB unless the session names another state store.  Further
+    ``settings`` hold for it, too, where the session has none of its own.
     """
-    with _defaults(spark, ROCKSDB_STATE):
+    with _defaults(spark, ROCKSDB_STATE | (settings or {})):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
