op11_exact_top_k: vectors are scored for a batch of queries at once

Symptom: Finding the best matches of 2,565 vectors among 51,282 took 843 CPU seconds per GB of input, most of them in Python.
Evidence: The stage that compares vectors took 14 of the job's seconds in tasks. After the first block of dimensions, every query picked its remaining rows out one by one, though hardly any had been ruled out by then.
Fix: Blocks are added for a batch of queries and all rows in one matrix product until the bounds leave few rows; only then does each query go on with its own. The bounds come from twice as many leading rows and rule out more. Matches and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 214 -> 180 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 6983 -> 2979 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 185 -> 78 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 207 -> 191 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -3,7 +3,9 @@
 A cell's vectors are stored dimension by dimension, those with most mass first.  Scores
 are summed up block by block.  After each block, what a row can still gain is at most the
 product of the two remaining lengths, so rows that cannot reach the best ones any more are
-dropped, and the rest are compacted before the next block.
+ruled out.  While many rows are left, a block is added for all rows and a batch of queries in
+one matrix product, as picking rows out costs more than it saves; once few are left, each
+query goes on with its own.
 """
 
 from __future__ import annotations
@@ -17,9 +19,13 @@ from pyspark.sql import functions as F
 
 from pinglake.llm.vectors import Found, best, matrix, search_cells, tie_ids, whole_vectors
 
-#: Dimensions in a block, and queries whose first block is computed at once.
+#: Dimensions in a block, and queries in a batch.
 BLOCK = 16
-BATCH = 64
+BATCH = 16
+#: Share of a batch's rows up to which each query goes on alone.
+FEW = 1 / 8
+#: Rows whose full scores are worked out for a bound, for each one wanted.
+LEADERS = 2
 #: Lengths are rounded, so bounds get this much room.
 ROOM = 1 + 1e-9
 
@@ -36,23 +42,31 @@ def search_block(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, wanted:
     order = np.argsort(-(rows**2).sum(axis=0), kind="stable")
     queries, tall = queries[:, order].T.copy(), rows[:, order].T.copy()
     query_left, row_left = remaining_lengths(queries), remaining_lengths(tall)
+    blocks = [slice(start, start + BLOCK) for start in range(0, len(tall), BLOCK)]
     found = []
     for start in range(0, queries.shape[1], BATCH):
-        firsts = queries[:BLOCK, start : start + BATCH].T @ tall[:BLOCK]
-        for place, scores in enumerate(firsts, start):
-            query, alive, least = queries[:, place], np.arange(len(ids)), -np.inf
-            for block in range(1, len(row_left)):
-                if block > 1:
-                    own = slice((block - 1) * BLOCK, block * BLOCK)
-                    scores = scores + query[own] @ tall[own, alive]
-                if len(alive) > wanted:
-                    # The full scores of the rows that lead so far are a bound for the others.
-                    lead = alive[np.argpartition(scores, -wanted)[-wanted:]]
-                    least = max(least, (query @ tall[:, lead]).min())
-                    near = scores + query_left[block, place] * row_left[block, alive] >= least
-                    alive, scores = alive[near], scores[near]
-            top = np.lexsort((ids[alive], -scores))[:wanted]
-            found.append((alive[top], scores[top]))
+        batch, batch_left = queries[:, start : start + BATCH], query_left[:, start : start + BATCH]
+        scores, least = np.zeros((batch.shape[1], len(ids))), np.full((batch.shape[1], 1), -np.inf)
+        for done, own in enumerate(blocks, 1):
+            scores += batch[own].T @ tall[own]
+            if len(ids) > wanted:
+                # The full scores of the rows that lead so far are a bound for the others.
+                leaders = min(LEADERS * wanted, len(ids))
+                leads = np.argpartition(scores, -leaders, axis=1)[:, -leaders:]
+                full = np.stack([query @ tall[:, lead] for query, lead in zip(batch.T, leads, strict=True)])
+                least = np.maximum(least, np.partition(full, -wanted, axis=1)[:, -wanted, None])
+            near = scores + np.outer(batch_left[done], row_left[done]) >= least
+            if near.mean() <= FEW:
+                break
+        for place, query in enumerate(batch.T):
+            alive = np.flatnonzero(near[place])
+            sums = scores[place, alive]
+            for block, own in enumerate(blocks[done:], done + 1):
+                sums = sums + query[own] @ tall[own, alive]
+                close = sums + batch_left[block, place] * row_left[block, alive] >= least[place]
+                alive, sums = alive[close], sums[close]
+            top = np.lexsort((ids[alive], -sums))[:wanted]
+            found.append((alive[top], sums[top]))
     return found
 
 

@@ -63,6 +63,23 @@ def test_top_k(spark, cells):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, wanted))
 
 
+@pytest.mark.parametrize("fade, count, dims", [(1, 900, 64), (0.01, 900, 50), (1, 5, 64), (1, 8, 20), (0.5, 1, 1)])
+def test_a_cell_is_searched_in_batches(monkeypatch, fade, count, dims):
+    draw = np.random.default_rng(3)
+    # Small whole numbers, so that many scores tie; some rows are copies or zeros.
+    rows = np.floor(3 * draw.normal(size=(count, dims)) * np.geomspace(1, fade, dims))
+    rows[count // 2 :: 7], rows[count // 3 :: 50] = rows[0], 0
+    queries, ids = rows[: min(count, 100)], draw.permutation(count)
+    calls, choose = [], np.argpartition
+    monkeypatch.setattr(topk.np, "argpartition", lambda *args, **more: calls.append(1) or choose(*args, **more))
+    found = topk.search_block(queries, rows, ids, 7)
+    for query, (places, scores) in zip(queries, found, strict=True):
+        wanted = np.lexsort((ids, -(rows @ query)))[:7]
+        assert (places.tolist(), scores.tolist()) == (wanted.tolist(), (rows @ query)[wanted].tolist())
+    # Leading rows are chosen for a batch at once, not for every query.
+    assert len(calls) <= math.ceil(len(queries) / topk.BATCH) * math.ceil(dims / topk.BLOCK)
+
+
 def test_hard_negatives(spark, cells, monkeypatch):
     monkeypatch.setattr(negatives, "BUCKET", 64)
     rows = rows_of(300, 24)
